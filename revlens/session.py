@@ -91,3 +91,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(zip_path)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back (cuts lineage).
+
+    Used where one expensive stage (a Python parse, a model call) feeds
+    several branches of a plan, so it runs once and task retries never
+    repeat it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
