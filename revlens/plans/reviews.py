@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import keywords as kw
 from revlens.operators import phrases, profiles
-from revlens.operators.duplicates import cross_product_duplicate_texts, duplicate_text_clusters
+from revlens.operators import duplicates as dup
 from revlens.operators.sentiment import labelled_reviews, tokenize, word_counts
 from revlens.sources.tables import read_table
 
@@ -137,12 +137,11 @@ def contested_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return kw.contested_keywords(kw.top_keywords(counts(spark, tables_dir), k))
 
 
-def cross_product_duplicate_texts_query(spark: SparkSession, tables_dir: str,
-                                        min_chars: int = 30) -> DataFrame:
+def cross_product_duplicate_texts(spark: SparkSession, tables_dir: str, min_chars: int = 30) -> DataFrame:
     """Long review texts that occur under at least two products."""
-    return cross_product_duplicate_texts(labelled(spark, tables_dir), min_chars)
+    return dup.cross_product_duplicate_texts(labelled(spark, tables_dir), min_chars)
 
 
-def duplicate_text_clusters_query(spark: SparkSession, tables_dir: str, min_chars: int = 30) -> DataFrame:
+def duplicate_text_clusters(spark: SparkSession, tables_dir: str, min_chars: int = 30) -> DataFrame:
     """Products linked, directly or through others, by shared long review texts."""
-    return duplicate_text_clusters(labelled(spark, tables_dir), min_chars)
+    return dup.duplicate_text_clusters(labelled(spark, tables_dir), min_chars)

@@ -28,7 +28,7 @@ CHECKED = {
     "distinctive_keywords": reviews.distinctive_keywords,
     "catalogue_top_keywords": reviews.catalogue_top_keywords,
     "contested_keywords": reviews.contested_keywords,
-    "cross_product_duplicate_texts": reviews.cross_product_duplicate_texts_query,
+    "cross_product_duplicate_texts": reviews.cross_product_duplicate_texts,
     "product_from_path": files.product_from_path,
     "latest_review_files": files.latest_review_files,
     "corrupt_review_files": files.corrupt_review_files,
