@@ -81,3 +81,13 @@ def clean_reply_lines(reply: Column | str) -> Column:
     """
     no_stars = F.regexp_replace(col_of(reply), "\\*", "")
     return F.split(strip_ws(no_stars), "\n", -1)
+
+
+def text_units(text: Column | str) -> Column:
+    """Lower-cased words with every punctuation mark and emoji as a token of its own.
+
+    Unlike the keyword tokens nothing is deleted, so "!!", "👍" and the
+    negators stay available as features of a text classifier.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(col_of(text), F.lit(""))), "([^\\p{L}\\p{N}\\s])", " $1 ")
+    return F.filter(F.split(F.regexp_replace(spaced, "(?U)\\s+", " "), " "), lambda w: w != "")

@@ -145,3 +145,10 @@ def cross_product_duplicate_texts(spark: SparkSession, tables_dir: str, min_char
 def duplicate_text_clusters(spark: SparkSession, tables_dir: str, min_chars: int = 30) -> DataFrame:
     """Products linked, directly or through others, by shared long review texts."""
     return dup.duplicate_text_clusters(labelled(spark, tables_dir), min_chars)
+
+
+def near_duplicate_reviews(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of reviews of one file whose word sets nearly coincide, found by MinHash LSH."""
+    from revlens.operators.near_duplicates import near_duplicate_pairs
+
+    return near_duplicate_pairs(read_table(spark, tables_dir, "reviews"), threshold)
