@@ -94,3 +94,18 @@ def most_criticized_products(mix: DataFrame, min_reviews: int = 20, k: int = 100
             .withColumn("rank", F.row_number().over(win))
             .where(F.col("rank") <= k)
             .select("rank", "product_name", "n_reviews", "n_negative", "negative_share"))
+
+
+def duplicate_landed_rows(labelled: DataFrame) -> DataFrame:
+    """Per product: rows, distinct rows, rows landed more than once and the extra copies.
+
+    A repeat is an exact copy of (object_key, review_seq, star_rating,
+    review_text); every count over landed rows includes the extra copies.
+    """
+    copies = (labelled.groupBy("product_name", "object_key", "review_seq", "star_rating", "review_text")
+              .agg(F.count(F.lit(1)).alias("copies")))
+    return (copies.groupBy("product_name")
+            .agg(F.sum("copies").cast("long").alias("n_rows"),
+                 F.count(F.lit(1)).alias("n_distinct_rows"),
+                 _count_if(F.col("copies") > 1).alias("n_repeated_rows"),
+                 F.sum(F.col("copies") - 1).cast("long").alias("n_extra_rows")))

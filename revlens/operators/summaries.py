@@ -186,3 +186,26 @@ def summary_document(summaries: DataFrame) -> Column:
         F.col("product_name"), F.col("last_updated_utc"),
         F.struct("positive_keywords", "negative_keywords", "neutral_keywords").alias("generation_inputs"),
         F.struct("pros", "cons").alias("summary"))
+
+
+def summary_coverage(lists: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per product and section: ``not_needed``, ``missing``, ``failed`` or ``ok``.
+
+    A section is needed when its keyword list is non-empty; its status then
+    follows the standing recorded call (latest requested_at, then reply_id).
+    """
+    last = standing_calls(replies).select("product_name", "section",
+                                          F.col("last.reply_text").isNull().alias("failed"))
+    pivoted = (last.groupBy("product_name")
+               .agg(F.max(F.when(F.col("section") == PROS, F.col("failed").cast("int"))).alias("pros_failed"),
+                    F.max(F.when(F.col("section") == CONS, F.col("failed").cast("int"))).alias("cons_failed")))
+
+    def status(keywords: str, failed: str) -> Column:
+        return (F.when(F.size(keywords) == 0, F.lit("not_needed"))
+                .when(F.col(failed).isNull(), F.lit("missing"))
+                .when(F.col(failed) == 1, F.lit("failed"))
+                .otherwise(F.lit("ok")))
+
+    return (lists.join(pivoted, "product_name", "left")
+            .select("product_name", status("positive_keywords", "pros_failed").alias("pros_status"),
+                    status("negative_keywords", "cons_failed").alias("cons_status")))

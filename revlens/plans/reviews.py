@@ -152,3 +152,8 @@ def near_duplicate_reviews(spark: SparkSession, tables_dir: str, threshold: floa
     from revlens.operators.near_duplicates import near_duplicate_pairs
 
     return near_duplicate_pairs(read_table(spark, tables_dir, "reviews"), threshold)
+
+
+def duplicate_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, review rows that landed more than once and the extra rows they add."""
+    return profiles.duplicate_landed_rows(labelled(spark, tables_dir))

@@ -113,3 +113,27 @@ def summarize_review_files(spark: SparkSession, tables_dir: str, model_factory:
 
 SUMMARY_COLUMNS = ("product_name", "last_updated_utc", "positive_keywords", "negative_keywords",
                    "neutral_keywords", "pros", "cons")
+
+
+def publish_review_file_summaries(spark: SparkSession, tables_dir: str, model_factory: sm.ModelFactory,
+                                  store_root: str, as_of: dt.datetime | str | None = None,
+                                  layout: str = "objects", max_parallel_calls: int | None = None) -> DataFrame:
+    """Summarise the current version of every raw file and write ``summaries/<product>.json``.
+
+    Files land in each file's bucket under ``store_root``; a product with
+    no readable rows writes nothing, so its previous summary stays.
+    Returns the written summaries (with ``bucket``).
+    """
+    from revlens.session import materialize
+    from revlens.sources.sinks import write_summaries
+
+    files = read_table(spark, tables_dir, "review_files")
+    rows = read_current_rows(files).join(files.select("file_id", "bucket"), "file_id")
+    docs = materialize(summarize_file_rows(rows, model_factory, as_of, max_parallel_calls=max_parallel_calls))
+    write_summaries(docs, store_root, layout)
+    return docs
+
+
+def summary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products' Pros and Cons summaries are not needed, missing, failed or fine."""
+    return sm.summary_coverage(rv.keyword_lists(spark, tables_dir), _replies(spark, tables_dir))

@@ -102,3 +102,18 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Spread a DataFrame over the cluster's cores when its scan gives fewer partitions.
+
+    A large input normally arrives in many splits and is left alone (no
+    shuffle). A table stored as a few big row groups would otherwise run
+    its per-row text, HTML or model work in a handful of tasks, so it is
+    round-robin repartitioned to the default parallelism first.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from revlens.session import spread
+
 HARVEST_RUNS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -70,9 +72,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (text, HTML, JSON bodies).
+SPREAD_TABLES = frozenset({"reviews", "review_pages", "review_files"})
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one input table from ``<tables_dir>/<name>.parquet`` with its declared schema.
+
+    Tables with heavy per-row work are spread over the cluster's cores
+    when their files give fewer splits than that (see ``session.spread``).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,

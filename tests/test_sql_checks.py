@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from revlens.plans import arrivals, files, harvest, reference_sql, reviews
+from revlens.plans import arrivals, files, harvest, reference_sql, reviews, summaries
 
 CHECKED = {
     "label_sentiment": reviews.label_sentiment,
@@ -29,6 +29,13 @@ CHECKED = {
     "catalogue_top_keywords": reviews.catalogue_top_keywords,
     "contested_keywords": reviews.contested_keywords,
     "cross_product_duplicate_texts": reviews.cross_product_duplicate_texts,
+    "duplicate_landed_rows": reviews.duplicate_landed_rows,
+    "summary_requests": summaries.summary_requests,
+    "build_prompts": summaries.build_prompts,
+    "clean_summaries": summaries.clean_summaries,
+    "summary_fallback": summaries.summary_fallback,
+    "model_reply_failures": summaries.model_reply_failures,
+    "summary_coverage": summaries.summary_coverage,
     "product_from_path": files.product_from_path,
     "latest_review_files": files.latest_review_files,
     "corrupt_review_files": files.corrupt_review_files,
@@ -58,3 +65,8 @@ def test_matches_check_sql(spark, sf001, name):
 def test_matches_check_sql_on_odd_rows(spark, odd_dir, name):
     """The small copy with nulls, repeated rows and repeated keys gives the same answers."""
     assert_same(CHECKED[name](spark, odd_dir), duck(odd_dir), reference_sql(name))
+
+
+def test_assemble_summaries_for_a_fixed_run(spark, sf001):
+    got = summaries.assemble_summaries(spark, sf001, as_of="2025-01-02T03:04:05+00:00")
+    assert_same(got, duck(sf001), reference_sql("assemble_summaries"))
