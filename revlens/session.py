@@ -105,15 +105,15 @@ def materialize(df):
 
 
 def spread(df):
-    """Spread a DataFrame over the cluster's cores when its scan gives fewer partitions.
+    """Spread a freshly read table over the cluster's cores when it is stored in few files.
 
-    A large input normally arrives in many splits and is left alone (no
-    shuffle). A table stored as a few big row groups would otherwise run
-    its per-row text, HTML or model work in a handful of tasks, so it is
-    round-robin repartitioned to the default parallelism first.
+    A large table arrives as many files and row groups and is left alone
+    (no shuffle). A table held in fewer files than there are cores may be
+    one row group, whose per-row text, HTML or model work would then run
+    in a single task (Spark still cuts such a file into byte ranges, all
+    but one of them empty), so it is round-robin repartitioned first.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df

@@ -84,12 +84,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
     return spread(df) if name in SPREAD_TABLES else df
-
-
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a stream of Parquet files with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
