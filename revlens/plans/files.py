@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.functions.keys import product_from_path as product_of_key
 from revlens.operators import files as fv
