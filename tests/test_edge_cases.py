@@ -137,3 +137,14 @@ def test_empty_product_keeps_old_summary(spark):
     write_summaries(empty, store)
     assert [r.pros for r in read_summary_store(spark, store).collect()] == [["old"]]
     assert os.listdir(os.path.join(store, "b", "summaries")) == ["p.json"]
+
+
+def test_running_total_across_blocks(spark):
+    rows = [(r, p, (p * 7 + r) % 5) for r in (1, 2) for p in range(1, 40)]
+    df = spark.createDataFrame(rows, "run_id long, page_no int, n long")
+    got = {(r.run_id, r.page_no): r.total for r in pages.running_total(df, ["run_id"], "page_no", "n", "total", block_bits=2).collect()}
+    for run in (1, 2):
+        acc = 0
+        for page in range(1, 40):
+            acc += (page * 7 + run) % 5
+            assert got[(run, page)] == acc
