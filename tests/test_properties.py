@@ -13,6 +13,8 @@ from revlens.operators import keywords
 from revlens.operators.sentiment import labelled_reviews, tokenize, word_counts
 
 SCHEMA = "object_key string, review_seq long, star_rating string, review_text string"
+# Generated review rows are made up for the test: short strings over letters, white space,
+# punctuation, an accented letter, an emoji and a few real words.
 ALPHABET = st.sampled_from(list("abcXYZ  \t\n\r\x0b\x0c,.!é👍5-") + ["dan", "tidak", "Bagus", "cepat"])
 TEXTS = st.one_of(st.none(), st.lists(ALPHABET, max_size=12).map("".join))
 RATINGS = st.sampled_from([None, "1", "3", "4", "5", "4.7", " 2", "x", ""])
