@@ -13,11 +13,11 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql(name: str) -> str:
+def check_sql(name: str) -> str:
     """The DuckDB check statement stored beside the queries as ``<name>.sql``."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
+def check_sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from compare import duck, normalized_rows, spark_rows
 from revlens.operators.duplicates import duplicate_text_clusters
 from revlens.operators.sentiment import labelled_reviews
-from revlens.plans import reference_sql, reviews, summaries
+from revlens.plans import check_sql, reviews, summaries
 
 SHARED_TEXTS = r"""
 SELECT DISTINCT regexp_replace(regexp_extract(object_key, '[^/]*$'), '(?s)^(.*[^.].*)\.[^.]*$', '\1') AS product_name,
@@ -67,9 +67,9 @@ def test_summary_documents_follow_their_laws(spark, sf001):
         return complete
 
     con = duck(sf001)
-    expected_lists = {r[0]: r[1:] for r in con.sql(reference_sql("keyword_lists")).fetchall()}
+    expected_lists = {r[0]: r[1:] for r in con.sql(check_sql("keyword_lists")).fetchall()}
     top = {}
-    for product, sentiment, _rank, word, _count in sorted(con.sql(reference_sql("top_keywords")).fetchall(),
+    for product, sentiment, _rank, word, _count in sorted(con.sql(check_sql("top_keywords")).fetchall(),
                                                           key=lambda r: (r[0], r[1], r[2])):
         top.setdefault(product, {}).setdefault(sentiment, []).append(word)
     for query, lists in ((summaries.summarize_products, None), (summaries.summarize_products_top_k, top)):

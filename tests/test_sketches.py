@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 from compare import duck
-from revlens.plans import reference_sql, sketches
+from revlens.plans import check_sql, sketches
 
 
 def test_approx_distinct_words(spark, sf001):
     est = dict(sketches.approx_distinct_words(spark, sf001).collect())
-    exact = dict(duck(sf001).sql(reference_sql("exact_distinct_words")).fetchall())
+    exact = dict(duck(sf001).sql(check_sql("exact_distinct_words")).fetchall())
     assert est.keys() == exact.keys()
     errs = [abs(est[p] - exact[p]) for p in exact]
     assert all(e <= 0.10 * exact[p] + 1 for e, p in zip(errs, exact))
@@ -19,7 +19,7 @@ def test_approx_distinct_words(spark, sf001):
 
 def test_heavy_hitters(spark, sf001):
     got = {(s, w): c for s, w, c in sketches.approx_heavy_hitter_words(spark, sf001).collect()}
-    rows = duck(sf001).sql(reference_sql("sentiment_token_totals")).fetchall()
+    rows = duck(sf001).sql(check_sql("sentiment_token_totals")).fetchall()
     for sentiment, word, count, total in rows:
         if count >= 0.01 * total:
             assert (sentiment, word) in got
@@ -31,7 +31,7 @@ def test_heavy_hitters(spark, sf001):
 def test_length_quantiles(spark, sf001):
     got = {r[0]: r[1:] for r in sketches.approx_review_length_quantiles(spark, sf001).collect()}
     lengths = {}
-    for product, n_chars in duck(sf001).sql(reference_sql("review_lengths")).fetchall():
+    for product, n_chars in duck(sf001).sql(check_sql("review_lengths")).fetchall():
         lengths.setdefault(product, []).append(n_chars)
     assert got.keys() == lengths.keys()
     for product, values in lengths.items():
@@ -47,7 +47,7 @@ def test_sampled_mix(spark, sf001):
     rows = sketches.sampled_sentiment_mix(spark, sf001).collect()
     again = sketches.sampled_sentiment_mix(spark, sf001).collect()
     assert sorted(rows) == sorted(again)
-    truth = dict(duck(sf001).sql(reference_sql("sentiment_shares")).fetchall())
+    truth = dict(duck(sf001).sql(check_sql("sentiment_shares")).fetchall())
     n = sum(truth.values())
     sampled = sum(r.sampled_rows for r in rows)
     assert abs(sampled - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1

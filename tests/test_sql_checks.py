@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from revlens.plans import arrivals, files, harvest, reference_sql, reviews, summaries
+from revlens.plans import arrivals, files, harvest, check_sql, reviews, summaries
 
 CHECKED = {
     "label_sentiment": reviews.label_sentiment,
@@ -57,16 +57,16 @@ CHECKED = {
 
 @pytest.mark.parametrize("name", sorted(CHECKED))
 def test_matches_check_sql(spark, sf001, name):
-    assert_same(CHECKED[name](spark, sf001), duck(sf001), reference_sql(name))
+    assert_same(CHECKED[name](spark, sf001), duck(sf001), check_sql(name))
 
 
 @pytest.mark.parametrize("name", ["label_sentiment", "keyword_lists", "review_length_profile",
                                   "route_arrivals", "read_review_files", "negated_words"])
 def test_matches_check_sql_on_odd_rows(spark, odd_dir, name):
     """The small copy with nulls, repeated rows and repeated keys gives the same answers."""
-    assert_same(CHECKED[name](spark, odd_dir), duck(odd_dir), reference_sql(name))
+    assert_same(CHECKED[name](spark, odd_dir), duck(odd_dir), check_sql(name))
 
 
 def test_assemble_summaries_for_a_fixed_run(spark, sf001):
     got = summaries.assemble_summaries(spark, sf001, as_of="2025-01-02T03:04:05+00:00")
-    assert_same(got, duck(sf001), reference_sql("assemble_summaries"))
+    assert_same(got, duck(sf001), check_sql("assemble_summaries"))
