@@ -42,7 +42,11 @@ def length_quantiles(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def sampled_sentiment_mix(reviews: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Sentiment shares estimated from a Bernoulli sample of rows (same seed, same sample)."""
+    """Sentiment shares estimated from a Bernoulli sample of rows.
+
+    Sampling runs on the scan's own partitions, so the same seed and the
+    same input files give the same sample on any cluster size.
+    """
     sampled = label_sentiment(reviews.sample(withReplacement=False, fraction=fraction, seed=seed))
     per = sampled.groupBy("sentiment").agg(F.count(F.lit(1)).alias("sampled_rows"))
     everything = Window.partitionBy()

@@ -28,4 +28,4 @@ def approx_review_length_quantiles(spark: SparkSession, tables_dir: str, accurac
 def sampled_sentiment_mix(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                           seed: int = 17) -> DataFrame:
     """Catalogue-wide sentiment shares estimated from a one-percent row sample."""
-    return sk.sampled_sentiment_mix(read_table(spark, tables_dir, "reviews"), fraction, seed)
+    return sk.sampled_sentiment_mix(read_table(spark, tables_dir, "reviews", spread_rows=False), fraction, seed)

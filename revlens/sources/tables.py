@@ -76,11 +76,13 @@ def table_path(tables_dir: str, name: str) -> str:
 SPREAD_TABLES = frozenset({"reviews", "review_pages", "review_files"})
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read one input table from ``<tables_dir>/<name>.parquet`` with its declared schema.
 
     Tables with heavy per-row work are spread over the cluster's cores
-    when their files give fewer splits than that (see ``session.spread``).
+    when their files give fewer splits than that (see ``session.spread``);
+    ``spread_rows=False`` keeps the scan's own partitions, for steps such
+    as sampling whose result should depend on the files only.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(df) if name in SPREAD_TABLES else df
+    return spread(df) if spread_rows and name in SPREAD_TABLES else df

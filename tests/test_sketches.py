@@ -53,3 +53,17 @@ def test_sampled_mix(spark, sf001):
     assert abs(sampled - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
     for r in rows:
         assert abs(r.est_share - truth[r.sentiment] / n) <= 4 * math.sqrt(0.25 / (0.01 * n))
+
+
+def test_sample_does_not_depend_on_cluster_size(spark, sf001):
+    from revlens.operators.sketches import sampled_sentiment_mix
+    from revlens.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "reviews", spread_rows=False)
+    first = sorted(sampled_sentiment_mix(raw, 0.01, 17).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = sorted(sampled_sentiment_mix(read_table(spark, sf001, "reviews", spread_rows=False), 0.01, 17).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert first == again
