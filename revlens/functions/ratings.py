@@ -20,11 +20,14 @@ def rating_int(raw: Column | str) -> Column:
     """A raw rating string as an int: trimmed, read as a decimal, truncated toward zero.
 
     ``'4.7'`` -> 4, ``' 5'`` -> 5, ``'10'`` -> 10; null for null, ``''``,
-    ``'x'`` or ``'five'``. Going through decimal (not double) keeps ``NaN``
-    and ``Infinity`` out, and ``try_cast`` keeps ANSI mode from throwing.
+    ``'x'`` or ``'five'``. The fraction is cut off as text, since a cast
+    would round a long one up. Going through decimal (not double) keeps
+    ``NaN`` and ``Infinity`` out, and ``try_cast`` keeps ANSI mode from throwing.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return strip_ws(raw).try_cast("decimal(38,6)").try_cast("int")
+    whole = F.regexp_replace(strip_ws(raw), r"^([+-]?)\.(?=[0-9])", "$10.")
+    whole = F.regexp_replace(whole, r"^([+-]?[0-9]+)\.[0-9]*$", "$1")
+    return whole.try_cast("decimal(38,6)").try_cast("int")
 
 
 def sentiment_of(rating: Column | str) -> Column:
