@@ -100,6 +100,20 @@ def summarize_file_rows(rows: DataFrame, model_factory: sm.ModelFactory, as_of=N
     return docs.join(buckets, "product_name")
 
 
+def summarize_each_file(rows: DataFrame, model_factory: sm.ModelFactory, as_of=None,
+                        max_parallel_calls: int | None = None) -> DataFrame:
+    """One summary document per raw file of ``rows``, never mixing files of one product name.
+
+    Files are told apart by ``file_id``, which stands in for the product until the documents are done.
+    """
+    named = rows.groupBy(F.col("file_id").cast("string").alias("file")).agg(
+        F.min("bucket").alias("bucket"), F.min("product_name").alias("product"))
+    lists = _lists_from_rows(rows.withColumn("product_name", F.col("file_id").cast("string")), "max_count")
+    docs = sm.summarize(lists, model_factory, as_of, max_parallel_calls)
+    return (docs.withColumnRenamed("product_name", "file").join(named, "file").drop("file")
+            .withColumnRenamed("product", "product_name"))
+
+
 def summarize_review_files(spark: SparkSession, tables_dir: str, model_factory: sm.ModelFactory,
                            as_of: dt.datetime | str | None = None, selection: str = "max_count",
                            max_parallel_calls: int | None = None) -> DataFrame:
