@@ -20,7 +20,7 @@ from revlens.plans import arrivals, files, harvest, learning, reviews, sketches,
 
 MODULES = (reviews, sketches, learning, files, arrivals, harvest, summaries, streams)
 HIDDEN = {"labelled", "tokens", "counts", "products", "runs_with_product", "parsed_walk_pages",
-          "reachable_parsed", "winning_runs", "version_keyword_lists", "summarize_file_rows"}
+          "reachable_parsed", "winning_runs", "summarize_file_rows"}
 
 
 def available() -> dict:

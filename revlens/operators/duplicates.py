@@ -44,8 +44,7 @@ def shared_text_memberships(labelled: DataFrame, min_chars: int = 30) -> DataFra
     return per_product.join(shared, "text_id", "left_semi")
 
 
-def connected_components(memberships: DataFrame, group_col: str, node_col: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``memberships`` links nodes to groups; nodes sharing a group are
@@ -56,7 +55,7 @@ def connected_components(memberships: DataFrame, group_col: str, node_col: str,
     edges = memberships.select(F.col(group_col).alias("g"), F.col(node_col).alias("node")).distinct()
     edges = edges.checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_min = (edges.join(labels, "node").groupBy("g").agg(F.min("label").alias("gmin")))
         offered = (edges.join(group_min, "g").groupBy("node").agg(F.min("gmin").alias("offer")))
         merged = (labels.join(offered, "node", "left")
@@ -70,8 +69,6 @@ def connected_components(memberships: DataFrame, group_col: str, node_col: str,
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.withColumnRenamed("node", node_col)
 
 

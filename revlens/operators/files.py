@@ -107,12 +107,12 @@ def keyword_drift(files: DataFrame, k: int = 10) -> DataFrame:
     return (top.groupBy(*VERSION_KEY, "product_name", "sentiment", "word")
             .agg(F.collect_set("side").alias("sides"))
             .where(F.size("sides") == 1)
-            .select("product_name", "sentiment", "word",
+            .select(*VERSION_KEY, "product_name", "sentiment", "word",
                     F.when(F.get("sides", 0) == "cur", F.lit("entered")).otherwise(F.lit("left")).alias("change")))
 
 
 def standing_versions(files: DataFrame) -> DataFrame:
-    """Per product, the latest version that yields at least one row.
+    """Per bucket and product, the latest version that yields at least one row.
 
     Unreadable versions and empty arrays never replace a summary, so the
     standing version is the last one (written_at, then file_id) with rows.
@@ -121,6 +121,6 @@ def standing_versions(files: DataFrame) -> DataFrame:
                  .withColumn("n", F.json_array_length("body"))
                  .where(F.col("n") > 0)
                  .withColumn("product_name", product_from_path("object_key")))
-    return (with_rows.groupBy("product_name")
+    return (with_rows.groupBy("bucket", "product_name")
             .agg(F.max(F.struct("written_at", "file_id")).alias("v"))
-            .select("product_name", F.col("v.file_id").alias("file_id"), F.col("v.written_at").alias("written_at")))
+            .select("bucket", "product_name", F.col("v.file_id").alias("file_id"), F.col("v.written_at").alias("written_at")))

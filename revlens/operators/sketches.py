@@ -26,7 +26,7 @@ def heavy_hitter_words(tokens: DataFrame, share: float = 0.01) -> DataFrame:
     are exact; the per-sentiment totals are three rows joined back.
     """
     counts = tokens.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("est_count"))
-    totals = tokens.groupBy("sentiment").agg(F.count(F.lit(1)).alias("total"))
+    totals = counts.groupBy("sentiment").agg(F.sum("est_count").alias("total"))
     return (counts.join(F.broadcast(totals), "sentiment")
             .where(F.col("est_count") >= F.col("total") * share)
             .select("sentiment", "word", "est_count"))
@@ -42,12 +42,15 @@ def length_quantiles(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def sampled_sentiment_mix(reviews: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Sentiment shares estimated from a Bernoulli sample of rows.
+    """Sentiment shares estimated from a random sample of the rows of a Parquet table.
 
-    Sampling runs on the scan's own partitions, so the same seed and the
-    same input files give the same sample on any cluster size.
+    A row is drawn by a hash of the seed, its file's name and its place in
+    the file, so the same seed and files give the same sample however the
+    scan is split.
     """
-    sampled = label_sentiment(reviews.sample(withReplacement=False, fraction=fraction, seed=seed))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    chance = F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))
+    sampled = label_sentiment(reviews.where(chance < fraction))
     per = sampled.groupBy("sentiment").agg(F.count(F.lit(1)).alias("sampled_rows"))
     everything = Window.partitionBy()
     return per.withColumn("est_share", F.col("sampled_rows") / F.sum("sampled_rows").over(everything))

@@ -26,16 +26,11 @@ FALLBACK_PREFIX = "Could not generate summary due to an API error: "
 # The prompt sent for one section. Arguments: the section as written, the
 # keywords joined by ", ", the section in upper case. Review text is never sent.
 PROMPT_TEMPLATE = (
-    "You are a helpful assistant who summarizes customer feedback.\n"
-    "Using the keywords below, drawn from many customer reviews, write a concise "
-    "bulleted list of the main %1$s.\n"
-    "Keep it short, easy to read and natural in tone.\n"
-    "\n"
-    "KEYWORDS:\n"
+    "Acting as a helpful assistant to shoppers, answer with a concise bulleted list: the main %1$s of one product.\n"
+    "Your only evidence is the words that its buyers used, given between the two dashed lines.\n"
     "---\n"
     "%2$s\n"
     "---\n"
-    "\n"
     "SUMMARY OF %3$s:\n"
 )
 
@@ -173,6 +168,7 @@ def assemble(lists: DataFrame, sections: DataFrame, as_of: dt.datetime | str | N
 def summarize(lists: DataFrame, model_factory: ModelFactory, as_of: dt.datetime | str | None = None,
               max_parallel_calls: int | None = None) -> DataFrame:
     """Keyword lists -> model calls for Pros and Cons -> one summary row per product."""
+    lists = materialize(lists)  # read by the prompts and by the documents
     prompts = build_prompts(summary_requests(lists))
     generated = generate_summaries(prompts, model_factory, max_parallel_calls)
     sections = generated.select("product_name", "section",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.functions.keys import product_from_path as product_of_key
 from revlens.operators import files as fv
@@ -46,21 +47,15 @@ def keyword_drift(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return fv.keyword_drift(_files(spark, tables_dir), k)
 
 
-def version_keyword_lists(rows: DataFrame, max_count: int = 10) -> DataFrame:
-    """Keyword lists per file version from its element rows (rare-word rule)."""
-    labelled = label_sentiment(rows)
-    toks = tokenize(labelled, keep=("file_id",))
-    counts = word_counts(toks, keys=("file_id", "product_name", "sentiment"))
-    selected = kw.keywords_by_max_count(counts, max_count).drop("file_id")
-    return selected
-
-
 def upsert_summaries(spark: SparkSession, tables_dir: str, max_count: int = 10) -> DataFrame:
-    """Final summary store when every version is applied in write order, replacing per product."""
+    """Final summary store when every version is applied in write order, replacing per bucket and product."""
     files = _files(spark, tables_dir)
     standing = fv.standing_versions(files)
     rows = fv.file_rows(files.join(standing.select("file_id"), "file_id", "left_semi"))
-    lists = kw.keyword_lists(version_keyword_lists(rows, max_count), standing.select("product_name"))
-    return (standing.join(lists, "product_name")
-            .select("product_name", "file_id", "written_at",
+    counts = word_counts(tokenize(label_sentiment(rows), keep=("file_id",)), keys=("file_id", "product_name", "sentiment"))
+    # A version stands for one bucket and product, so its id takes the place of the product here.
+    selected = kw.keywords_by_max_count(counts, max_count).drop("product_name").withColumnRenamed("file_id", "product_name")
+    lists = kw.keyword_lists(selected, standing.select(F.col("file_id").alias("product_name")))
+    return (standing.join(lists.withColumnRenamed("product_name", "file_id"), "file_id")
+            .select("bucket", "product_name", "file_id", "written_at",
                     "positive_keywords", "negative_keywords", "neutral_keywords"))

@@ -9,10 +9,10 @@ WITH checked AS (
            lead(file_id) OVER (PARTITION BY bucket, object_key ORDER BY written_at, file_id) IS NULL AS is_current
     FROM review_files
 ), pairs AS (
-    SELECT file_id AS cur_id, prev_file_id AS prev_id FROM chain
+    SELECT bucket, object_key, file_id AS cur_id, prev_file_id AS prev_id FROM chain
     WHERE is_current AND prev_file_id IN (SELECT file_id FROM checked WHERE problem IS NULL)
       AND file_id IN (SELECT file_id FROM checked WHERE problem IS NULL)
-), ids AS (SELECT cur_id AS file_id, 'cur' AS side FROM pairs UNION ALL SELECT prev_id, 'prev' FROM pairs),
+), ids AS (SELECT bucket, object_key, cur_id AS file_id, 'cur' AS side FROM pairs UNION ALL SELECT bucket, object_key, prev_id, 'prev' FROM pairs),
 rows AS (
     SELECT file_id, object_key, regexp_replace(regexp_extract(object_key, '[^/]*$'), '(?s)^(.*[^.].*)\.[^.]*$', '\1') AS product_name,
            CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS review_seq,
@@ -34,5 +34,5 @@ rows AS (
     SELECT * FROM counts WHERE sentiment IN ('positive', 'negative')
     QUALIFY row_number() OVER (PARTITION BY file_id, sentiment ORDER BY word_count DESC, word) <= 10
 )
-SELECT product_name, sentiment, word, CASE WHEN min(side) = 'cur' THEN 'entered' ELSE 'left' END AS change
-FROM top JOIN ids USING (file_id) GROUP BY product_name, sentiment, word HAVING count(DISTINCT side) = 1
+SELECT bucket, object_key, product_name, sentiment, word, CASE WHEN min(side) = 'cur' THEN 'entered' ELSE 'left' END AS change
+FROM top JOIN ids USING (file_id) GROUP BY bucket, object_key, product_name, sentiment, word HAVING count(DISTINCT side) = 1

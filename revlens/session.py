@@ -104,16 +104,8 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def spread(df):
-    """Spread a freshly read table over the cluster's cores when it is stored in few files.
-
-    A large table arrives as many files and row groups and is left alone
-    (no shuffle). A table held in fewer files than there are cores may be
-    one row group, whose per-row text, HTML or model work would then run
-    in a single task (Spark still cuts such a file into byte ranges, all
-    but one of them empty), so it is round-robin repartitioned first.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < target:
-        return df.repartition(target)
-    return df
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or any path that a glob pattern matches, exists on its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0

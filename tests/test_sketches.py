@@ -59,11 +59,11 @@ def test_sample_does_not_depend_on_cluster_size(spark, sf001):
     from revlens.operators.sketches import sampled_sentiment_mix
     from revlens.sources.tables import read_table
 
-    raw = read_table(spark, sf001, "reviews", spread_rows=False)
+    raw = read_table(spark, sf001, "reviews")
     first = sorted(sampled_sentiment_mix(raw, 0.01, 17).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        again = sorted(sampled_sentiment_mix(read_table(spark, sf001, "reviews", spread_rows=False), 0.01, 17).collect())
+        again = sorted(sampled_sentiment_mix(read_table(spark, sf001, "reviews"), 0.01, 17).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == again
