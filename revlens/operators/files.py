@@ -84,6 +84,27 @@ def file_changes(files: DataFrame) -> DataFrame:
                     F.size(F.array_except("prev_texts", "texts")).cast("long").alias("n_removed")))
 
 
+def text_spans(files: DataFrame) -> DataFrame:
+    """Since when each review text stood in its file, and when it vanished.
+
+    One row per unbroken series of readable versions that hold the text;
+    ``valid_to`` is null while it still stands. Unreadable versions are
+    passed over.
+    """
+    readable = with_body_check(files).where(F.col("problem").isNull()).select("file_id", "body")
+    order = Window.partitionBy(*VERSION_KEY).orderBy("written_at", "file_id")
+    versions = (files.select(*VERSION_KEY, "file_id", "written_at").join(readable.select("file_id"), "file_id", "left_semi")
+                .withColumn("nth", F.row_number().over(order)).withColumn("replaced_at", F.lead("written_at").over(order)))
+    texts = (explode_elements(readable, keep=("file_id",))
+             .where(F.col("review_text").isNotNull()).select("file_id", "review_text").distinct())
+    held = versions.join(texts, "file_id")
+    series = F.col("nth") - F.row_number().over(Window.partitionBy(*VERSION_KEY, "review_text").orderBy("nth"))
+    first, last = F.min(F.struct("nth", "file_id", "written_at")), F.max(F.struct("nth", "replaced_at"))
+    return (held.withColumn("series", series).groupBy(*VERSION_KEY, "review_text", "series").agg(first.alias("first"), last.alias("last"))
+            .select(*VERSION_KEY, "review_text", F.col("first.file_id").alias("from_file_id"),
+                    F.col("first.written_at").alias("valid_from"), F.col("last.replaced_at").alias("valid_to")))
+
+
 def _version_top_keywords(rows: DataFrame, k: int, stop_words=STOP_WORDS) -> DataFrame:
     labelled = label_sentiment(rows)
     toks = tokenize(labelled, keep=("file_id",), stop_words=stop_words)

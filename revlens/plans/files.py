@@ -42,6 +42,11 @@ def review_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fv.file_changes(_files(spark, tables_dir))
 
 
+def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when each review stood in its raw file, when it vanished, and whether it came back."""
+    return fv.text_spans(_files(spark, tables_dir))
+
+
 def keyword_drift(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top keywords that entered or left a product between its last two file versions."""
     return fv.keyword_drift(_files(spark, tables_dir), k)

@@ -151,3 +151,14 @@ def publish_review_file_summaries(spark: SparkSession, tables_dir: str, model_fa
 def summary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which products' Pros and Cons summaries are not needed, missing, failed or fine."""
     return sm.summary_coverage(rv.keyword_lists(spark, tables_dir), _replies(spark, tables_dir))
+
+
+def summary_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standing model replies that are older than the product's newest landed review or raw file version."""
+    def newest(table: str, time: str, name: str) -> DataFrame:
+        return (with_product(read_table(spark, tables_dir, table)).groupBy("product_name").agg(F.max(time).alias(name)))
+
+    standing = sm.standing_calls(_replies(spark, tables_dir)).select("product_name", "section", F.col("last.requested_at").alias("requested_at"))
+    return (standing.join(newest("reviews", "loaded_at", "newest_review_at"), "product_name", "left")
+            .join(newest("review_files", "written_at", "newest_file_at"), "product_name", "left")
+            .where("newest_review_at > requested_at or newest_file_at > requested_at"))

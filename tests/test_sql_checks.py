@@ -36,6 +36,8 @@ CHECKED = {
     "summary_fallback": summaries.summary_fallback,
     "model_reply_failures": summaries.model_reply_failures,
     "summary_coverage": summaries.summary_coverage,
+    "summary_staleness": summaries.summary_staleness,
+    "review_history": files.review_history,
     "product_from_path": files.product_from_path,
     "latest_review_files": files.latest_review_files,
     "corrupt_review_files": files.corrupt_review_files,
