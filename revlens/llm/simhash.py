@@ -13,6 +13,7 @@ to its own subtrie and to the later ones whose path lies within the first budget
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from math import ceil, log2
 
@@ -27,6 +28,8 @@ from revlens.llm.tables import stored
 from revlens.session import ship_package
 
 HALF = 32
+DIVIDE = 4  # levels by which a crowded subtrie is divided
+DEEPEST = 60  # a subtrie at this depth holds at most 16 fingerprints of its own
 LEAF = 64  # node pairs with at most this many fingerprint pairs are compared directly
 CHUNK = 1 << 20
 HASH_SEED = 42
@@ -121,25 +124,58 @@ def _subtrie_links(distance: int):
     return link
 
 
+def _visit(rows: DataFrame, depth: int, step: int, distance: int) -> DataFrame:
+    """Send each row from its subtrie ``to`` at ``depth`` on to those ``step`` levels below.
+
+    A row goes to its own subtrie and to the later ones whose path differs within the budget.
+    """
+    below = depth + step
+    budget = distance // 2 if below <= HALF else distance
+    flips = [sum(1 << b for b in c) for n in range(min(budget, step) + 1) for c in combinations(range(step), n)]
+    path = F.shiftrightunsigned("bits", 64 - below)
+    child = path.bitwiseAND(F.lit((1 << step) - 1))
+    return (rows.withColumn("flip", F.explode(F.array(*[F.lit(f).cast("long") for f in flips])))
+            .withColumn("to", F.shiftleft("to", step).bitwiseOR(child.bitwiseXOR(F.col("flip")))).drop("flip")
+            .where((F.bit_count(path.bitwiseXOR(F.col("to"))) <= budget) & (F.col("to") >= path)))
+
+
 def fingerprint_links(prints: DataFrame, distance: int = 3, subtrie_rows: int = 4096) -> DataFrame:
     """Edges ``(a, b)`` that connect the ids of all fingerprints linked within ``distance`` bits.
 
     ``prints``: ``(id, bits)``, each fingerprint once. The edges are spanning forests, so groups
-    of many copies do not give all their pairs, but every link is covered by a path.
+    of many copies do not give all their pairs, but every link is covered by a path. Subtries aim
+    at ``subtrie_rows`` fingerprints; one that owns over 16 times as many, because fingerprints
+    crowd under its path, is divided until none does.
     """
     ship_package(prints.sparkSession)
-    levels = min(16, max(0, ceil(log2(max(1, prints.count()) / subtrie_rows))))
-    flips = [sum(1 << b for b in c) for n in range(distance // 2 + 1) for c in combinations(range(levels), n)]
     swapped = F.shiftleft("bits", HALF).bitwiseOR(F.shiftrightunsigned("bits", HALF))
-    tries = prints.select("id", F.explode(F.array(
+    rows = prints.select("id", F.explode(F.array(
         F.struct(F.lit(0).alias("trie"), F.col("bits").alias("bits")),
-        F.struct(F.lit(1).alias("trie"), swapped.alias("bits")))).alias("t")).select("id", "t.*")
-    path = F.shiftrightunsigned("bits", 64 - levels).cast("int") if levels else F.lit(0)
-    sent = (tries.withColumn("path", path)
-            .withColumn("flip", F.explode(F.array(*[F.lit(f) for f in flips])))
-            .withColumn("to", F.col("path").bitwiseXOR(F.col("flip"))).where("to >= path")
-            .select("trie", "to", "id", "bits", (F.col("flip") == 0).alias("own")))
-    return sent.groupBy("trie", "to").applyInPandas(_subtrie_links(distance), "a long, b long")
+        F.struct(F.lit(1).alias("trie"), swapped.alias("bits")))).alias("t")).select("id", "t.*", F.lit(0).cast("long").alias("to"))
+    depth = min(16, max(0, ceil(log2(max(1, prints.count()) / subtrie_rows))))
+    if depth:
+        rows = _visit(rows, 0, depth, distance)
+    ready, limit = [], 16 * subtrie_rows
+    while True:
+        own = F.shiftrightunsigned("bits", 64 - depth) == F.col("to") if depth else F.lit(True)
+        here = rows.withColumn("own", own)
+        large = stored(here.groupBy("trie", "to").agg(F.count_if("own").alias("owned"), F.count_if(~F.col("own")).alias("guests"))
+                       .where((F.col("owned") > limit) | (F.col("guests") > limit)), "large-subtries")
+        crowded = large.where(F.col("owned") > limit).select("trie", "to")
+        last = depth + DIVIDE > DEEPEST or crowded.isEmpty()
+        if not last:
+            here = here.join(crowded, ["trie", "to"], "left_anti")
+        # Guests only meet the subtrie's own rows, so many guests are spread over copies of those.
+        blocks = F.greatest(F.ceil(F.col("guests") / limit), F.lit(1)).cast("int")
+        ready.append(here.join(large, ["trie", "to"], "left").withColumn("block", F.explode(
+            F.when(F.col("own"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), blocks).cast("int")))))
+            .select("trie", F.lit(depth).alias("depth"), "to", "block", "id", "bits", "own"))
+        if last:
+            break
+        rows = stored(_visit(rows.join(crowded, ["trie", "to"], "left_semi"), depth, DIVIDE, distance), "divided-subtries")
+        depth += DIVIDE
+    return (reduce(DataFrame.union, ready).groupBy("trie", "depth", "to", "block")
+            .applyInPandas(_subtrie_links(distance), "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",

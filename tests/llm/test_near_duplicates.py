@@ -53,6 +53,19 @@ def test_trie_walk_finds_every_link_over_many_subtries(spark):
     assert {i: found.get(i, i) for i in want} == want
 
 
+def test_crowded_subtries_are_divided_without_losing_links(spark):
+    rng = np.random.default_rng(8)
+    # Most fingerprints share 12 leading bits, so that they crowd under one path in the first trie.
+    crowd = np.uint64(0x123 << 52) | rng.integers(0, 1 << 52, 900, dtype=np.uint64)
+    apart = crowd[:300] ^ (np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64))
+    bits = np.unique(np.concatenate([crowd, apart, rng.integers(0, 2**63, 100, dtype=np.uint64)]))
+    prints = spark.createDataFrame([(i, int(b)) for i, b in enumerate(bits.view(np.int64))], "id long, bits long")
+    found = {r["node"]: r["component"] for r in components(simhash.fingerprint_links(prints, subtrie_rows=8)).collect()}
+    differ = np.bitwise_count(bits[:, None] ^ bits[None, :])
+    want = component_of(range(len(bits)), list(zip(*np.nonzero(differ <= 3))))
+    assert {i: found.get(i, i) for i in want} == want
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(100, 160)] + [(500, x) for x in range(501, 600)] + [(7, 7)]
     found = components(spark.createDataFrame(links, "a long, b long"))
