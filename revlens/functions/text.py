@@ -38,6 +38,11 @@ def strip_ws(text: Column | str) -> Column:
     return F.regexp_replace(col_of(text), _STRIP_RE, "")
 
 
+def squeeze_spaces(text: Column | str) -> Column:
+    """Each run of Unicode white space as one space, none at the ends."""
+    return F.trim(F.regexp_replace(col_of(text), f"(?U){_UNICODE_WS}+", " "))
+
+
 def is_blank(text: Column | str) -> Column:
     """True for empty or all-white-space text, null for null."""
     return col_of(text).rlike(BLANK_RE)

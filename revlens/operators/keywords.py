@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.ratings import NEGATIVE, NEUTRAL, POSITIVE
+from revlens.functions.text import token_array
 
 
 def keywords_by_max_count(counts: DataFrame, max_count: int = 10) -> DataFrame:
@@ -104,3 +105,39 @@ def distinctive_keywords(tokens: DataFrame, k: int = 10) -> DataFrame:
     win = Window.partitionBy("product_name").orderBy(F.desc("score"), F.asc("word"))
     return (scored.withColumn("rank", F.row_number().over(win)).where(F.col("rank") <= k)
             .select("product_name", "rank", "word", "score"))
+
+
+def keyword_trend(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent words per product, sentiment and month, with their rank the month before.
+
+    ``counts`` feeds several branches, so pass a stored table. The earlier rank is among all words
+    of that month: for each top word, the words placed up to it are counted, so that no task sorts
+    all words of a hot product.
+    """
+    group = ["product_name", "sentiment", "month"]
+    top = top_keywords(counts, k, group)
+    before = top.select("product_name", "sentiment", F.add_months("month", -1).alias("month"), "word")
+    place = F.struct((-F.col("word_count")).alias("less"), F.col("word").alias("word"))
+    asked = counts.join(before, [*group, "word"]).groupBy(*group).agg(F.collect_list(place).alias("asked"))
+    earlier = (counts.join(asked, group)
+               .select(*group, F.explode(F.filter("asked", lambda a: place <= a)["word"]).alias("word"))
+               .groupBy(*group, "word").agg(F.count(F.lit(1)).cast("int").alias("prev_rank"))
+               .withColumn("month", F.add_months("month", 1)))
+    return (top.join(earlier, [*group, "word"], "left")
+            .select(*group, "rank", "word", "word_count", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_change")))
+
+
+def keyword_quotes(labelled: DataFrame, top: DataFrame, n: int = 3) -> DataFrame:
+    """Up to ``n`` reviews that use each keyword of ``top``, by position in their file, then text.
+
+    Equal texts of a product and sentiment count once, at their first position.
+    """
+    group = ["product_name", "sentiment"]
+    texts = labelled.where(F.col("review_text").isNotNull()).groupBy(*group, "review_text").agg(F.min("review_seq").alias("review_seq"))
+    words = top.groupBy(*group).agg(F.collect_list("word").alias("words"))
+    used = texts.join(words, group).select(
+        *group, "review_seq", "review_text", F.explode(F.array_intersect("words", token_array("review_text"))).alias("word"))
+    order = Window.partitionBy(*group, "word").orderBy("review_seq", "review_text")
+    quotes = used.withColumn("quote_no", F.row_number().over(order)).where(F.col("quote_no") <= n)
+    return (quotes.join(top.select(*group, "rank", "word"), [*group, "word"])
+            .select(*group, "rank", "word", "quote_no", "review_seq", "review_text"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import keywords as kw
 from revlens.operators import phrases, profiles
 from revlens.operators import duplicates as dup
 from revlens.operators.sentiment import labelled_reviews, tokenize, word_counts
+from revlens.session import materialize
 from revlens.sources.tables import read_table
 
 
@@ -156,3 +158,15 @@ def near_duplicate_reviews(spark: SparkSession, tables_dir: str, threshold: floa
 def duplicate_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product, review rows that landed more than once and the extra rows they add."""
     return profiles.duplicate_landed_rows(labelled(spark, tables_dir))
+
+
+def keyword_trend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The top keywords of each UTC month with their change of rank since the month before."""
+    month = F.trunc(F.to_utc_timestamp("loaded_at", F.current_timezone()), "month")
+    words = tokenize(labelled(spark, tables_dir).withColumn("month", month), keep=("month",))
+    return kw.keyword_trend(materialize(word_counts(words, ("product_name", "sentiment", "month"))), k)
+
+
+def keyword_quotes(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Up to n reviews behind each top keyword, as the buyers wrote them."""
+    return kw.keyword_quotes(labelled(spark, tables_dir), materialize(top_keywords(spark, tables_dir)), n)

@@ -63,6 +63,7 @@ SCHEMAS = {
     "reviews": REVIEWS,
     "object_events": OBJECT_EVENTS,
     "model_replies": MODEL_REPLIES,
+    "harvest_landings": REVIEWS,
 }
 
 
