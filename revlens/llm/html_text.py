@@ -3,9 +3,10 @@
 A page is read into blocks of text, each with the path of tags from the root to it. Paths that
 carry long, punctuated text hold content; menus and lists of links share paths with many short
 blocks. The scores of neighbouring blocks are smoothed, text length and punctuation are fused into
-one score a path, and paths above a threshold are content nodes. The page's text is everything in
-the element that holds these nodes, so that its headings and short paragraphs stay. Elements that
-name themselves as something else (menus, footers, adverts, forms, comments) are left out first.
+one score a path, and paths above a threshold are content nodes. An ``<article>`` or ``<main>`` around
+a path raises its score. Elements that name themselves as something else (menus, footers, adverts,
+forms, comments) are left out first. The page's text is everything in the elements that hold
+content nodes, so that headings and short paragraphs stay.
 """
 
 from __future__ import annotations
@@ -24,14 +25,18 @@ from revlens.session import ship_package
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var".split())
-# Elements whose text is never part of an article.
-OUTSIDE = frozenset("head nav footer aside form script style noscript template button select textarea iframe object svg math "
-                    "canvas audio video dialog menu".split())
+# Elements whose text is not shown or is no prose.
+OUTSIDE = frozenset("head script style noscript template button select textarea iframe object svg math canvas audio video dialog "
+                    "menu".split())
+# Elements that seldom hold the article.
+BESIDE = frozenset("nav footer aside form".split())
 # Words in an element's class, id or role that name something other than the article.
 NAMED = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
                   "consent dialog disqus footer header hidden login masthead menu modal nav navbar navigation newsletter notice "
                   "notices pager pagination popup promo promoted promotion related reply replies respond search share sharing "
                   "sidebar social sponsor sponsored subscribe subscription toolbar widget contentinfo complementary".split())
+MARKED = ("article", "main")
+MARKED_GAIN, DOUBT_LOSS = 2, 100  # factors of a path's score
 # A start tag on the left ends an open element on the right, as in a browser.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}, "tbody": {"thead", "tbody", "tr", "td", "th"}}
@@ -41,21 +46,25 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Blocks(HTMLParser):
-    """``blocks``: ``[path, text parts]`` in page order; a path is a tuple of ``(tag, element number)``."""
+    """``blocks``: ``(path, doubts, text parts)`` in page order.
+
+    A path is a tuple of ``(tag, element number)``; doubts are the numbers of those elements around
+    the block that name themselves as something other than the article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, left out
-        self.blocks: list[tuple[tuple, list[str]]] = []
+        self.open: list[tuple[str, int, bool, tuple]] = []  # tag, number, left out, doubts
+        self.blocks: list[tuple[tuple, tuple, list[str]]] = []
         self.number, self.fresh = 0, True
 
     def _leave(self, at: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self.open[at:]):
+        if any(tag not in INLINE for tag, *_ in self.open[at:]):
             self.fresh = True
         del self.open[at:]
 
     def _article(self) -> bool:
-        return any(tag in ("article", "main") for tag, _, _ in self.open)
+        return any(tag in MARKED for tag, *_ in self.open)
 
     def handle_starttag(self, tag, attrs):
         if tag == "br" or tag in VOID:
@@ -73,16 +82,20 @@ class _Blocks(HTMLParser):
                     break
                 if name in SCOPES and name != "p":
                     break
-        given = {}
-        for name, value in attrs:
-            given.setdefault(name, (value or "").lower())
-        words = set(_WORD.findall(" ".join(given.get(k, "") for k in ("class", "id", "role"))))
-        out = bool(self.open and self.open[-1][2]) or tag in OUTSIDE or "hidden" in given or given.get("aria-hidden") == "true"
-        out = out or "display:none" in given.get("style", "").replace(" ", "")
-        out = out or tag == "header" and not self._article()
-        out = out or tag not in ("html", "body", "article", "main") and bool(words & NAMED)
+        out = bool(self.open and self.open[-1][2]) or tag in OUTSIDE
+        doubt = tag in BESIDE or tag == "header" and not self._article()
+        if attrs:
+            given = {}
+            for name, value in attrs:
+                given.setdefault(name, (value or "").lower())
+            words = _WORD.findall(" ".join(given.get(k, "") for k in ("class", "id", "role")))
+            out = out or "hidden" in given or given.get("aria-hidden") == "true"
+            out = out or "display:none" in given.get("style", "").replace(" ", "")
+            doubt = doubt or tag not in ("html", "body", *MARKED) and not NAMED.isdisjoint(words)
+        out = out or doubt
         self.number += 1
-        self.open.append((tag, self.number, out))
+        doubts = self.open[-1][3] if self.open else ()
+        self.open.append((tag, self.number, out, (*doubts, self.number) if doubt else doubts))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # outside foreign elements a browser ignores the slash
@@ -96,37 +109,74 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if self.open and self.open[-1][2]:
             return
-        path = tuple((tag, number) for tag, number, _ in self.open if tag not in INLINE)
-        if self.fresh or not self.blocks or self.blocks[-1][0] != path:
-            self.blocks.append((path, []))
+        path = tuple((tag, number) for tag, number, *_ in self.open if tag not in INLINE)
+        doubts = self.open[-1][3] if self.open else ()
+        if self.fresh or not self.blocks or self.blocks[-1][:2] != (path, doubts):
+            self.blocks.append((path, doubts, []))
             self.fresh = False
-        self.blocks[-1][1].append(data)
-
-
-def _content(blocks: list[tuple[tuple, str]]) -> tuple:
-    """The path of the element that holds the content nodes."""
-    tags = [tuple(tag for tag, _ in path) for path, _ in blocks]
-    length = np.array([len(text) for _, text in blocks], dtype=float)
-    marks = np.array([sum(text.count(c) for c in ".,;:!?") for _, text in blocks], dtype=float)
-    by_path: dict[tuple, list[int]] = defaultdict(list)
-    for i, path in enumerate(tags):
-        by_path[path].append(i)
-    ratio = np.zeros((2, len(blocks)))
-    for rows in by_path.values():
-        ratio[0, rows], ratio[1, rows] = length[rows].mean(), marks[rows].mean()
-    smooth = np.array([np.convolve(np.pad(r, 1, mode="edge"), (0.25, 0.5, 0.25), "valid") for r in ratio])
-    fused = smooth[0] * (1 + smooth[1])
-    score = {path: fused[rows].mean() for path, rows in by_path.items()}
-    limit = max(score.values()) / 2
-    chosen = [i for i, path in enumerate(tags) if score[path] >= limit]
-    paths = [blocks[i][0] for i in chosen]
+        self.blocks[-1][2].append(data)
+
+
+def _marked(path: tuple) -> tuple:
+    """The path of the innermost ``<article>`` or ``<main>`` around a block; empty if there is none."""
+    return next((path[:at] for at in range(len(path), 0, -1) if path[at - 1][0] in MARKED), ())
+
+
+def _doubtful(blocks: list[tuple[tuple, tuple, str]], marks: np.ndarray) -> list[bool]:
+    """Whether each block stands in an element that is named as something else and is no wrapper of the story.
+
+    A wrapper holds more than half of the page's punctuated text, in several blocks or at length, or all
+    of it where nothing else is free of doubt. Text that is marked as the article and not doubted
+    counts four times.
+    """
+    held, number, total = defaultdict(int), defaultdict(int), 0
+    for (path, doubts, text), n in zip(blocks, marks):
+        if n:
+            size = len(text) * (4 if not doubts and _marked(path) else 1)
+            total += size
+            for element in doubts:
+                held[element] += size
+                number[element] += 1
+    alone = all(doubts for _, doubts, _ in blocks)
+    wrappers = {e for e, size in held.items() if alone and size == total or 2 * size > total and (number[e] > 1 or size >= 200)}
+    return [not wrappers.issuperset(doubts) for _, doubts, _ in blocks]
+
+
+def _content(blocks: list[tuple[tuple, tuple, str]]) -> list[bool]:
+    """Whether each block belongs to the main text."""
+    length = np.array([len(text) for *_, text in blocks], dtype=float)
+    marks = np.array([sum(text.count(c) for c in ".,;:!?") for *_, text in blocks], dtype=float)
+    doubtful, marked = _doubtful(blocks, marks), [_marked(path) for path, *_ in blocks]
+    numbers: dict[tuple, int] = {}
+    keys = np.array([numbers.setdefault((doubt, *[tag for tag, _ in path]), len(numbers)) for doubt, (path, *_) in zip(doubtful, blocks)])
+    rows = np.bincount(keys)
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        """The mean over each block's tag path."""
+        return (np.bincount(keys, values) / rows)[keys]
+
+    def smooth(values: np.ndarray) -> np.ndarray:
+        padded = np.concatenate((values[:1], values, values[-1:]))
+        return 0.25 * padded[:-2] + 0.5 * values + 0.25 * padded[2:]
+
+    score = mean(smooth(mean(length)) * (1 + smooth(mean(marks)))) * np.where([bool(root) for root in marked], MARKED_GAIN, 1)
+    # Doubtful text without punctuation is a menu or a label.
+    score *= np.where(doubtful, (mean(marks) > 0) / DOUBT_LOSS, 1)
+    chosen = ((score >= score.max() / 8) & (score > 0)).tolist()
+
+    # Marked nodes bring their article; the others the deepest element with most of their text.
+    roots = {root for root, keep in zip(marked, chosen) if keep and root}
+    free = [i for i, keep in enumerate(chosen) if keep and not marked[i]]
     weight = defaultdict(float)
-    for i in chosen:
+    for i in free:
         for depth in range(1, len(blocks[i][0])):
             weight[blocks[i][0][:depth]] += length[i]
-    # The deepest element with most of the content nodes' text; none: the page itself.
-    held = [path for path, w in weight.items() if w > 0.6 * sum(length[i] for i in chosen)]
-    return max(held, key=len, default=()) if paths else ()
+    held = [path for path, w in weight.items() if w > 0.6 * length[free].sum()]
+    if held:
+        roots.add(max(held, key=len))
+    depths = {len(root) for root in roots}
+    return [keep or not doubt and any(path[:n] in roots for n in depths)
+            for keep, doubt, (path, *_) in zip(chosen, doubtful, blocks)]
 
 
 def main_text(html: str | None) -> str:
@@ -134,21 +184,9 @@ def main_text(html: str | None) -> str:
     reader = _Blocks()
     reader.feed(_UNFINISHED.sub("", html or ""))
     reader.close()
-    blocks = [(path, " ".join("".join(parts).split())) for path, parts in reader.blocks]
-    blocks = [(path, text) for path, text in blocks if text]
-    for name in ("article", "main"):  # a page that marks its article needs no guess beyond which one
-        marked = [(path, text) for path, text in blocks if any(tag == name for tag, _ in path)]
-        if marked:
-            roots = defaultdict(int)
-            for path, text in marked:
-                at = next(i for i, (tag, _) in enumerate(path) if tag == name)
-                roots[path[: at + 1]] += len(text)
-            root = max(roots, key=roots.get)
-            return "\n".join(text for path, text in marked if path[: len(root)] == root)
-    if not blocks:
-        return ""
-    root = _content(blocks)
-    return "\n".join(text for path, text in blocks if path[: len(root)] == root)
+    blocks = [(path, doubts, " ".join("".join(parts).split())) for path, doubts, parts in reader.blocks]
+    blocks = [block for block in blocks if block[2]]
+    return "\n".join(text for (*_, text), keep in zip(blocks, _content(blocks)) if keep) if blocks else ""
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -167,6 +167,20 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+LINE = "A long sentence, with words, that tells a part of the story. It ends here."
+STORY = f"<h2>Head</h2><p>{LINE}</p><p>Short.</p><p>{LINE}</p>"
+STORY_TEXT = f"Head\n{LINE}\nShort.\n{LINE}"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<nav><a>Home</a></nav><article>{STORY}</article><article><div><p>{LINE}</p></div></article>", f"{STORY_TEXT}\n{LINE}"),
+    (f"<main>{STORY}<article><p>A teaser, short.</p></article></main>", f"{STORY_TEXT}\nA teaser, short."),
+    (f"<article><p>A teaser, short.</p></article><div>{STORY}</div>", f"A teaser, short.\n{STORY_TEXT}"),
+])
+def test_every_part_with_content_is_kept(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_page_columns_pass_through(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é x</p>", "old"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(1, "u", "é x", 3), (None, None, "", 0)]
