@@ -5,7 +5,8 @@ carry long, punctuated text hold content; menus and lists of links share paths w
 blocks. The scores of neighbouring blocks are smoothed, text length and punctuation are fused into
 one score a path, and paths above a threshold are content nodes. An ``<article>`` or ``<main>`` around
 a path raises its score. Elements that name themselves as something else (menus, footers, adverts,
-forms, comments) are left out first. The page's text is everything in the elements that hold
+forms, comments) lower it, unless they hold most of the page's punctuated text: such names also
+stand on wrappers of the whole story. The page's text is everything in the elements that hold
 content nodes, so that headings and short paragraphs stay.
 """
 
@@ -92,7 +93,6 @@ class _Blocks(HTMLParser):
             out = out or "hidden" in given or given.get("aria-hidden") == "true"
             out = out or "display:none" in given.get("style", "").replace(" ", "")
             doubt = doubt or tag not in ("html", "body", *MARKED) and not NAMED.isdisjoint(words)
-        out = out or doubt
         self.number += 1
         doubts = self.open[-1][3] if self.open else ()
         self.open.append((tag, self.number, out, (*doubts, self.number) if doubt else doubts))

@@ -181,6 +181,15 @@ def test_every_part_with_content_is_kept(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<div class='overflow-hidden'>", "</div>"),
+    ("<div class='elementor-widget'>", "</div>"), ("<form>", "</form>"),
+])
+def test_a_wrapper_named_as_something_else_keeps_its_story(opening, closing):
+    beside = "<nav><a>Home</a></nav><div class=sidebar><p>Other things, here.</p></div>"
+    assert html_text.main_text(f"{opening}{beside}{STORY}{closing}<footer>&copy; x, y.</footer>") == STORY_TEXT
+
+
 def test_page_columns_pass_through(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é x</p>", "old"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(1, "u", "é x", 3), (None, None, "", 0)]
