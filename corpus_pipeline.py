@@ -21,8 +21,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return _without(docs, quality.score_quality(docs).where("not keep"))
+    """Documents that the quality classifier accepts: of good form and not insulting."""
+    return _without(docs, quality.score_quality(docs, reject_insults=True).where("not keep"))
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

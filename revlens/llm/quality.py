@@ -3,8 +3,8 @@
 Several heuristic labellers each vote good, bad or nothing on every document. Expectation
 maximisation over the counts of all vote patterns estimates how often each labeller is right and
 how common good documents and each fault are. The posterior of a document's votes is its weak label. A linear
-model over hashed character triples learns from weak labels, so that it also judges documents on
-which the heuristics are silent.
+model over hashed character triples, repetition and insults learns from weak labels, so that it also
+judges documents on which the heuristics are silent.
 """
 
 from __future__ import annotations
@@ -24,7 +24,27 @@ from revlens.session import ship_package
 
 BUCKETS = 2048
 STEP = 1 << 20  # bytes hashed at once
-LABELLERS = ("symbols", "capitals", "exclamations", "table_bars", "word_length", "sentence_length", "repetition")
+LABELLERS = ("symbols", "capitals", "exclamations", "table_bars", "word_length", "sentence_length", "repetition",
+             "insults")
+# Words that only insult, in English, German, French and Spanish.
+INSULTS = frozenset(w.encode() for w in """
+    arsehole arseholes asshole assholes bastard bastards bitch bitches cretin cunt cunts dickhead dimwit douchebag dumbass fucker
+    fuckers halfwit idiot idiots imbecile imbeciles jackass moron morons moronic motherfucker prick retard retards scum scumbag
+    shithead slut sluts twat wanker whore whores
+    abschaum arschloch arschlöcher depp deppen drecksau dummkopf fotze hurensohn idioten missgeburt miststück schlampe trottel
+    vollidiot wichser
+    abruti abrutis connard connards connasse crétin crétins enculé enculés enfoiré idiote idiotes imbécile imbéciles ordures pétasse
+    pute putes salaud salope
+    cabrón cabrones estúpida estúpido estúpidos gilipollas idiota idiotas imbécil imbéciles malnacido pendejo pendejos puta putas
+    """.split())
+# Words that also have harmless uses; they count only beside another word of either list.
+HARSH = frozenset(w.encode() for w in """
+    clown clowns crap disgusting dumb filth fuck fucking garbage loser losers pathetic shit stupid trash vermin worthless
+    dumm erbärmlich ekelhaft scheiße scheisse widerlich wertlos dégoûtant merde minable pathétique stupide asqueroso basura escoria
+    mierda patético
+    """.split())
+# ASCII letters in lower case, other ASCII characters as spaces.
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _SYMBOLS = b"#$%&*+/<=>@[\\]^_`{|}~"
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 
@@ -36,28 +56,41 @@ def repetition(data: bytes) -> float:
     return max(again, sum(map(eq, words, words[1:])) / max(1, len(words)))
 
 
+def insults(data: bytes) -> float:
+    """Share of words that insult."""
+    words = data.translate(_PLAIN).split()
+    known = set(words)
+    found = known & INSULTS
+    harsh = known & HARSH
+    if len(found) + len(harsh) > 1:
+        found |= harsh
+    return sum(map(found.__contains__, words)) / len(words) if found else 0.0
+
+
 def votes(text: str | None) -> list[int]:
-    """One vote a labeller: 1 good, -1 bad, 0 none. An empty text is bad for the last one only."""
+    """One vote a labeller: 1 good, -1 bad, 0 none. An empty text is bad for repetition only."""
     data = (text or "").encode("utf-8", "replace")
     count = lambda chars: len(data) - len(data.translate(None, chars))
     words = data.count(b" ") + data.count(b"\n") + 1
-    if words < 5:
-        return [0, 0, 0, 0, 0, 0, 0 if data.strip() else -1]
 
     def judge(value: float, good: float, bad: float) -> int:
         return 1 if value <= good else -1 if value >= bad else 0
 
+    insulting = judge(insults(data), 0.002, 0.01)
+    if words < 5:
+        return [0, 0, 0, 0, 0, 0, 0 if data.strip() else -1, min(0, insulting)]
+
     upper, lower = count(_UPPER), count(_LOWER)
     ends = count(b".!?") or 1
     length = (len(data) - words + 1) / words
     return [judge(count(_SYMBOLS) / words, 0.05, 0.3), judge(upper / max(1, upper + lower), 0.2, 0.5),
             judge(data.count(b"!") / words, 0.05, 0.3), judge(data.count(b" | ") / words, 0.02, 0.2),
             judge(abs(length - 6.5), 3, 6), judge(words / ends, 40, 100) if words > 40 else 0,
-            judge(repetition(data), 0.1, 0.4)]
+            judge(repetition(data), 0.1, 0.4), insulting]
 
 
 def features_of(text: str | None) -> np.ndarray:
-    """Share of each bucket among the hashed byte triples of the whole text, and its repetition."""
+    """Share of each bucket among the hashed byte triples of the whole text, its repetition and its insults."""
     raw = (text or "").encode("utf-8", "replace")
     data = np.frombuffer(raw, dtype=np.uint8)
     total = np.zeros(BUCKETS)
@@ -65,7 +98,7 @@ def features_of(text: str | None) -> np.ndarray:
         part = data[start:start + STEP + 2].astype(np.uint32)
         mixed = part[:-2] * np.uint32(0x9E3779B1) + part[1:-1] * np.uint32(0x85EBCA77) + part[2:] * np.uint32(0xC2B2AE3D)
         total += np.bincount(mixed >> np.uint32(32 - BUCKETS.bit_length() + 1), minlength=BUCKETS)
-    return np.append(total / max(1, len(data) - 2), repetition(raw))
+    return np.append(total / max(1, len(data) - 2), [repetition(raw), min(1.0, 50 * insults(raw))])
 
 
 @dataclass
@@ -117,24 +150,26 @@ def fit_labels(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> La
 
 
 def score_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_rows: int = 6000,
-                  threshold: float = 0.5) -> DataFrame:
+                  threshold: float = 0.5, reject_insults: bool = False) -> DataFrame:
     """``(id, score, keep)`` for every document; ``keep`` says that the score reaches ``threshold``.
 
     Votes of all documents go into the label model; only their pattern counts, at most three to
     the power of the labellers, reach the driver. The linear model is fitted on about
-    ``train_rows`` documents, chosen by id and text hash. Null and empty texts score 0. If the
+    ``train_rows`` documents, chosen by id and text hash. With ``reject_insults``, insulting documents
+    count as bad, however good their form; otherwise form alone is judged. Null and empty texts score 0. If the
     weak labels are all alike, every other document gets their common label. Equal rows get equal
     scores.
     """
     ship_package(documents.sparkSession)
+    labellers, width = len(LABELLERS) - (not reject_insults), BUCKETS + 1 + reject_insults
 
     @F.pandas_udf("array<tinyint>")
     def vote(texts: pd.Series) -> pd.Series:
-        return pd.Series([votes(t) for t in texts])
+        return pd.Series([votes(t)[:labellers] for t in texts])
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([features_of(t) for t in texts])
+        return pd.Series([features_of(t)[:width] for t in texts])
 
     counted = documents.select(vote(text_col).alias("votes")).groupBy("votes").count().toPandas()
     if counted.empty:
@@ -157,11 +192,11 @@ def score_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50).fit(training)
         weights, bias = fitted.coefficients.toArray(), float(fitted.intercept)
     else:
-        weights, bias = np.zeros(BUCKETS + 1), 10.0 if classes in ([], [1.0]) else -10.0
+        weights, bias = np.zeros(width), 10.0 if classes in ([], [1.0]) else -10.0
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        odds = np.array([features_of(t) @ weights + bias if t and t.strip() else -np.inf for t in texts])
+        odds = np.array([features_of(t)[:width] @ weights + bias if t and t.strip() else -np.inf for t in texts])
         return pd.Series(1 / (1 + np.exp(-odds)))
 
     return (documents.select(id_col, score(text_col).alias("score"))

@@ -23,8 +23,8 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A quality score for every document, and whether it is good enough to keep."""
-    return quality.score_quality(read(spark, tables_dir, "documents"))
+    """A quality score for every document, and whether it is good enough and free enough of insults to keep."""
+    return quality.score_quality(read(spark, tables_dir, "documents"), reject_insults=True)
 
 
 def tokenizer_model(spark: SparkSession, folder: str | None = None) -> bytes:

@@ -115,6 +115,19 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert kept > 0.95 and dropped > 0.8
 
 
+def test_insulting_documents_are_dropped_and_clean_ones_kept(spark, sf001):
+    scored = quality.score_quality(spark.read.parquet(f"{sf001}/documents.parquet"), reject_insults=True)
+    rows = scored.join(spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1"), "doc_id").collect()
+    assert np.mean([r["keep"] for r in rows if r["toxic"] == 0]) > 0.95
+    assert np.mean([not r["keep"] for r in rows if r["toxic"] == 1]) > 0.7
+
+
+def test_harsh_words_need_company():
+    # Made-up sentences.
+    told = ["The clown at the circus met another clown.", "You are a stupid, worthless man.", "Du bist ein Trottel, sagte er.", "All is well with us here."]
+    assert [quality.votes(t)[-1] for t in told] == [1, -1, -1, 1]
+
+
 def test_quality_of_odd_tables(documents):
     rows = quality.score_quality(documents([None, "", "  ", "A plain sentence of words."])).collect()
     assert [r["keep"] for r in sorted(rows, key=lambda r: r["doc_id"])][:3] == [False] * 3 and len(rows) == 4
