@@ -3,8 +3,8 @@
 The model file is a protobuf message. Its parts are rebuilt as a fast tokenizer: the character map
 of the normaliser, the marker that stands for a space, the pieces with their scores (unigram
 models) or the merges that follow from them (byte-pair models), and bytes for unknown characters.
-Every text is decoded again and compared with the original, and a share of the texts is also
-encoded by the sentencepiece library to verify that the ids agree.
+Every text is decoded again and compared with the original, and the sentencepiece library verifies
+the ids of every text.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ import struct
 from array import array
 from dataclasses import dataclass, field
 from hashlib import sha256
-from itertools import chain
-from zlib import crc32
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -155,12 +154,13 @@ class Codec:
     """Encodes batches of texts.
 
     If no piece of the model reaches over the start of a word, words are encoded one by one, each
-    distinct word once, and remembered; otherwise whole texts are.
+    distinct word once, and remembered; otherwise whole texts are. ``reference``, a sentencepiece
+    processor, is then asked for each distinct word as well.
     """
 
     words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, reference=None):
         self.model = Model.parse(data)
         self.tokenizer = build_tokenizer(self.model)
         self.inner = build_tokenizer(self.model)  # takes normalised text
@@ -173,6 +173,11 @@ class Codec:
         self.start = np.cumsum(self.size) - self.size
         # Bytes, not lists: the garbage collector then need not visit each word.
         self.ids: dict[str, bytes] = {}
+        self.reference = reference
+        # Words stand for whole texts only if the normaliser does no more than mark spaces.
+        self.ask_words = (reference is not None and self.by_word and self.model.dummy_prefix
+                          and not self.model.charsmap and not self.model.squeeze_spaces)
+        self.suspect: set[str] = set()  # words on which the reference disagrees
 
     def _normal(self, text: str) -> str:
         if self.model.charsmap or self.model.squeeze_spaces or not self.model.dummy_prefix:
@@ -202,33 +207,47 @@ class Codec:
         new = list(set(chain.from_iterable(parts)).difference(self.ids))
         for start in range(0, len(new), 1000):
             some = new[start:start + 1000]
-            for word, found in zip(some, self.inner.encode_batch_fast(some, add_special_tokens=False)):
-                self.ids[word] = array("i", found.ids).tobytes()
+            asked = self.reference.encode([word[1:] for word in some], num_threads=1) if self.ask_words else repeat(None)
+            for word, found, other in zip(some, self.inner.encode_batch_fast(some, add_special_tokens=False), asked):
+                ids = found.ids
+                self.ids[word] = array("i", ids).tobytes()
+                if other is not None and other != ids and word.strip(MARK):
+                    self.suspect.add(word)
         ids = [np.frombuffer(b"".join(map(self.ids.__getitem__, part)), dtype=np.int32) for part in parts]
         return ids, self.decode(ids)
 
 
-_LOADED: dict[str, tuple] = {}
+    def agrees(self, text: str, ids: np.ndarray) -> bool:
+        """Whether the reference gives the ids that ``encode`` gave for a text.
 
+        No piece reaches over the start of a word, so a text whose words all agree does too. Spaces at
+        the end are no word that the reference can be asked for, so such texts are compared whole.
+        """
+        if self.ask_words and text[-1:] not in (" ", MARK):
+            if not self.suspect or self.suspect.isdisjoint(self.words.findall(self._normal(text))):
+                return True
+        return self.reference.encode(text) == ids.tolist()
 
-def _load(data: bytes) -> tuple:
-    """The codec and the sentencepiece processor of a model, built once a process."""
+
+_LOADED: dict[str, Codec] = {}
+
+
+def _load(data: bytes) -> Codec:
+    """The codec of a model with its sentencepiece processor, built once a process."""
     from sentencepiece import SentencePieceProcessor
 
     key = sha256(data).hexdigest()
     if key not in _LOADED:
-        _LOADED[key] = Codec(data), SentencePieceProcessor(model_proto=data)
+        _LOADED[key] = Codec(data, SentencePieceProcessor(model_proto=data))
     return _LOADED[key]
 
 
-def encode(documents: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", threads: int = 1,
-           parity_every: int = 16) -> DataFrame:
+def encode(documents: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", threads: int = 1) -> DataFrame:
     """``(id, ids, n_tokens, round_trip, parity)`` for every document.
 
     ``round_trip``: decoding the ids gives the text again. ``parity``: the sentencepiece library
-    gives the same ids; null where it was not asked. It is asked for one text in ``parity_every``,
-    chosen by the text's checksum. A null or empty text has no ids. ``threads`` encode a batch at
-    once; it should match ``spark.task.cpus``. Ids may repeat or be null.
+    gives the same ids. A null or empty text has no ids. ``threads`` encode a batch at once; it should
+    match ``spark.task.cpus``. Ids may repeat or be null.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -237,7 +256,7 @@ def encode(documents: DataFrame, model: bytes, id_col: str = "doc_id", text_col:
     def run(parts):
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
-        codec, reference = _load(shared.value)
+        codec = _load(shared.value)
         for part in parts:
             texts = part["text"].tolist()
             ids, back = [], []
@@ -245,9 +264,9 @@ def encode(documents: DataFrame, model: bytes, id_col: str = "doc_id", text_col:
                 found, decoded = codec.encode(batch)
                 ids += found
                 back += decoded
-            parity = [reference.encode(t) == i.tolist() if crc32(t.encode()) % parity_every == 0 else None for t, i in zip(texts, ids)]
+            parity = [codec.agrees(t, i) for t, i in zip(texts, ids)]
             yield pd.DataFrame({"id": part["id"], "ids": ids, "n_tokens": [len(i) for i in ids],
-                                "round_trip": [a == b for a, b in zip(back, texts)], "parity": pd.array(parity, dtype="boolean")})
+                                "round_trip": [a == b for a, b in zip(back, texts)], "parity": parity})
 
     rows = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -262,7 +281,7 @@ def decode(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
 
     @F.pandas_udf("string")
     def text_of(ids: pd.Series) -> pd.Series:
-        codec = _load(shared.value)[0]
+        codec = _load(shared.value)
         return pd.Series([None if i is None else codec.decode([np.asarray(i, dtype=np.int32)])[0] for i in ids])
 
     return encoded.withColumn("text", text_of(ids_col))

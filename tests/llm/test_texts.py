@@ -140,13 +140,29 @@ TEXTS = [None, "", " ", "  two  spaces ", "a\tb\n\nc", "日本 🙂 é", "<s> </
 
 def test_encoding_agrees_with_the_sentencepiece_library(spark, documents):
     model = sentencepiece_codec.read_model(spark, MODEL)
-    rows = sentencepiece_codec.encode(documents(TEXTS), model, parity_every=1)
+    rows = sentencepiece_codec.encode(documents(TEXTS), model)
     assert all(r["round_trip"] and r["parity"] for r in rows.collect())
     back = {r["doc_id"]: r["text"] for r in sentencepiece_codec.decode(rows, model).collect()}
     assert back == {i: t or "" for i, t in enumerate(TEXTS)}
     assert sentencepiece_codec.encode(documents([]), model).count() == 0
 
 
+def test_a_text_with_other_ids_than_the_library_is_flagged():
+    from sentencepiece import SentencePieceProcessor
+
+    class Other(SentencePieceProcessor):
+        """Gives other ids for texts with the word ``odd``."""
+
+        def encode(self, given, **options):
+            ids = super().encode(given, **options)
+            return [i + [5] * ("odd" in t) for i, t in zip(ids, given)] if isinstance(given, list) else ids + [5] * ("odd" in given)
+
+    codec = sentencepiece_codec.Codec(open(MODEL, "rb").read(), Other(model_file=MODEL))
+    texts = ["an odd text", "a text", "a text ", "", *(f"text {i}" for i in range(50)), "odd"]
+    ids, _ = codec.encode(texts)
+    assert [codec.agrees(t, i) for t, i in zip(texts, ids)] == ["odd" not in t for t in texts]
+
+
 def test_unigram_models_agree_too():
     pb = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     from sentencepiece import SentencePieceProcessor
