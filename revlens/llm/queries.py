@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (decontamination, embedding_dedup, html_text, line_dedup, personal_data, quality, secret_scan,
-                         sentencepiece_codec, sharding, simhash)
+from revlens.llm import (bpe_codec, centroids, decontamination, embedding_dedup, html_text, line_dedup, personal_data, quality,
+                         secret_scan, sentencepiece_codec, sharding, simhash, spelling)
 from revlens.llm.spans import span_digest
 from revlens.llm.tables import read
 from revlens.session import new_work_path
 
 MODEL = "piece_bpe_32k.model"
+BYTE_BPE = "byte_bpe_50k.json"
 
 
 def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +73,22 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text after runs of lines that repeat earlier ones are removed."""
     return line_dedup.remove_repeated_lines(read(spark, tables_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many byte-level BPE ids every document has, with hashes of the ids and of the text decoded from them."""
+    vocabulary = sentencepiece_codec.read_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE)).decode("utf-8")
+    encoded = bpe_codec.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
+    decoded = bpe_codec.decode(encoded, vocabulary)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long words of the documents, some with a letter lost, and the frequent words that they are variants of."""
+    return spelling.spelling_variants(read(spark, tables_dir, "documents"), slip=31)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster after ten rounds of k-means in exact integers."""
+    return centroids.cluster_vectors(read(spark, tables_dir, "embeddings"))
