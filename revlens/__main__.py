@@ -2,11 +2,13 @@
 
     python -m revlens list
     python -m revlens run top_keywords --tables /data/lake --out /data/out/top_keywords
-    python -m revlens run summarize_review_files --tables /data/lake --model mypkg.llm:factory \\
-        --as-of 2025-01-02T03:04:05 --show 20
+    python -m revlens run summarize_harvests --tables /data/lake --model mypkg.llm:factory \\
+        --store s3://lake-root --ledger s3://lake-root/replies --as-of 2025-01-02T03:04:05
 
 ``--model`` names a ``module:function`` returning a ``str -> str``
 completion function; it is needed by the queries that call a model.
+``--store`` is the folder of buckets in which queries that make files publish
+them, and ``--ledger`` a folder of model replies that later runs reuse.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from revlens.plans import arrivals, files, harvest, learning, reviews, sketches,
 
 MODULES = (reviews, sketches, learning, files, arrivals, harvest, summaries, streams)
 HIDDEN = {"labelled", "tokens", "counts", "products", "runs_with_product", "parsed_walk_pages",
-          "reachable_parsed", "winning_runs", "summarize_file_rows"}
+          "reachable_parsed", "collected_reviews", "publish_review_file_summaries"}
 
 
 def available() -> dict:
@@ -52,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--model", help="module:function returning a completion function")
+    run.add_argument("--store", help="folder of buckets for published files")
+    run.add_argument("--ledger", help="folder of model replies to reuse and add to")
     run.add_argument("--as-of", help="run time for summary documents (ISO 8601, UTC if naive)")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -73,8 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         if not args.model:
             parser.error(f"{args.query} calls a language model: pass --model module:function")
         kwargs["model_factory"] = load_model(args.model)
-    if "as_of" in params and args.as_of:
-        kwargs["as_of"] = args.as_of
+    kwargs |= {name: value for name in ("as_of", "store", "ledger") if name in params and (value := getattr(args, name))}
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)

@@ -34,11 +34,15 @@ def current_files(files: DataFrame) -> DataFrame:
     return files.join(current_ids, "file_id", "left_semi")
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The versions among ``files`` whose body is not a JSON array, with the ``problem``."""
+    return with_body_check(files).where(F.col("problem").isNotNull())
+
+
 def corrupt_files(files: DataFrame) -> DataFrame:
     """Every version whose body is not strict JSON or not an array, with whether it is current."""
     current_ids = latest_versions(files).select("file_id", F.lit(True).alias("is_current"))
-    bad = with_body_check(files).where(F.col("problem").isNotNull())
-    return (bad.join(current_ids, "file_id", "left")
+    return (unreadable_files(files).join(current_ids, "file_id", "left")
             .select("file_id", "object_key", "written_at", F.col("problem").alias("reason"),
                     F.coalesce("is_current", F.lit(False)).alias("is_current")))
 

@@ -1,9 +1,9 @@
 """Summaries: model requests, prompts, the model call, reply cleaning, documents.
 
 Only the model call runs Python (``mapInPandas``, one client per
-partition); everything around it is native expressions and joins. The
-call's output is written to the shared work folder before anything reads
-it, so a task retry or a second action never calls the model again.
+partition); everything around it is native expressions and joins. Each
+distinct prompt is sent once. Its reply goes into a ledger as soon as it
+arrives, so a task that is tried again repeats no completed call.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlens.functions.text import clean_reply_lines
-from revlens.session import materialize, ship_package
+from revlens.session import materialize, new_work_path, qualified, ship_package
+from revlens.sources.replies import ReplyLedger
 
 PROS = "Pros"
 CONS = "Cons"
@@ -34,13 +34,6 @@ PROMPT_TEMPLATE = (
     "SUMMARY OF %3$s:\n"
 )
 
-GENERATED = T.StructType([
-    T.StructField("product_name", T.StringType()),
-    T.StructField("section", T.StringType()),
-    T.StructField("reply_text", T.StringType()),
-    T.StructField("error_text", T.StringType()),
-])
-
 ModelFactory = Callable[[], Callable[[str], str]]
 
 
@@ -60,37 +53,47 @@ def build_prompts(requests: DataFrame, template: str = PROMPT_TEMPLATE) -> DataF
         F.format_string(template, F.col("section"), keyword_text, F.upper("section")).alias("prompt"))
 
 
-def _call_model(model_factory: ModelFactory):
+def _call_model(model_factory: ModelFactory, ledger_uri: str):
     def run(batches):
-        model = model_factory()
+        ledger, model = ReplyLedger(ledger_uri), None
         for pdf in batches:
             replies, errors = [], []
             for prompt in pdf["prompt"]:
-                try:
-                    reply = model(prompt)
-                    replies.append(None if reply is None else str(reply))
-                    errors.append(None)
-                except Exception as exc:  # a failed call becomes content, never a job failure
-                    replies.append(None)
-                    errors.append(str(exc))
-            yield pd.DataFrame({"product_name": pdf["product_name"], "section": pdf["section"],
-                                "reply_text": replies, "error_text": errors})
+                reply, error = ledger.find(prompt), None
+                if reply is None:
+                    try:
+                        model = model or model_factory()
+                        reply = model(prompt)
+                        reply = None if reply is None else str(reply)
+                    except Exception as exc:  # a failed call becomes content, never a job failure
+                        error = str(exc)
+                    if reply is not None:
+                        ledger.keep(prompt, reply)
+                replies.append(reply)
+                errors.append(error)
+            yield pd.DataFrame({"key": pdf["key"], "reply_text": pd.Series(replies, dtype=object),
+                                "error_text": pd.Series(errors, dtype=object)})
     return run
 
 
 def generate_summaries(prompts: DataFrame, model_factory: ModelFactory,
-                       max_parallel_calls: int | None = None) -> DataFrame:
-    """One model call per prompt; the raw reply or the error message is kept.
-
-    Prompts are spread over ``max_parallel_calls`` partitions (default: the
-    shuffle partition count), which bounds concurrent calls to the model.
-    The result is checkpointed so each prompt is sent exactly once per run.
+                       max_parallel_calls: int | None = None, ledger: str | None = None) -> DataFrame:
+    """The raw reply to each prompt, or the error message of its call.
+
+    Equal prompts share one call. Calls are spread over ``max_parallel_calls``
+    partitions (default: the shuffle partition count), which bounds how many
+    run at once. ``ledger`` is a folder of completed calls on shared storage:
+    a reply found there is used instead of a call. Without one, the ledger
+    lasts for this run.
     """
     spark = prompts.sparkSession
     ship_package(spark)
     n = max_parallel_calls or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = prompts.select("product_name", "section", "prompt").repartition(n, "product_name", "section")
-    return materialize(spread.mapInPandas(_call_model(model_factory), GENERATED))
+    uri = qualified(spark, ledger or new_work_path(spark, "model-replies"))
+    asked = materialize(prompts.select("product_name", "section", "prompt", F.sha2("prompt", 256).alias("key")))
+    distinct = asked.groupBy("key").agg(F.first("prompt").alias("prompt")).repartition(n, "key")
+    replies = materialize(distinct.mapInPandas(_call_model(model_factory, uri), "key string, reply_text string, error_text string"))
+    return asked.join(replies, "key").select("product_name", "section", "reply_text", "error_text")
 
 
 def clean_summaries(replies: DataFrame) -> DataFrame:
@@ -166,11 +169,11 @@ def assemble(lists: DataFrame, sections: DataFrame, as_of: dt.datetime | str | N
 
 
 def summarize(lists: DataFrame, model_factory: ModelFactory, as_of: dt.datetime | str | None = None,
-              max_parallel_calls: int | None = None) -> DataFrame:
+              max_parallel_calls: int | None = None, ledger: str | None = None) -> DataFrame:
     """Keyword lists -> model calls for Pros and Cons -> one summary row per product."""
     lists = materialize(lists)  # read by the prompts and by the documents
     prompts = build_prompts(summary_requests(lists))
-    generated = generate_summaries(prompts, model_factory, max_parallel_calls)
+    generated = generate_summaries(prompts, model_factory, max_parallel_calls, ledger)
     sections = generated.select("product_name", "section",
                                 section_lines("reply_text", "error_text").alias("lines"))
     return assemble(lists, sections, as_of)

@@ -9,6 +9,10 @@ from revlens.functions.keys import product_from_path as product_of_key
 from revlens.operators import files as fv
 from revlens.operators import keywords as kw
 from revlens.operators.sentiment import label_sentiment, tokenize, word_counts
+from revlens.session import new_work_path
+from revlens.sources.publish import publish
+from revlens.sources.salvage import salvaged_elements
+from revlens.sources.sinks import quarantine_files
 from revlens.sources.tables import read_table
 
 
@@ -32,9 +36,26 @@ def corrupt_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fv.corrupt_files(_files(spark, tables_dir))
 
 
-def read_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Element rows of the current version of every raw review file."""
-    return fv.read_current_rows(_files(spark, tables_dir))
+def read_review_files(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Element rows of the current version of every raw review file; unreadable ones go to the quarantine."""
+    files = _files(spark, tables_dir)
+    quarantine(fv.current_files(files), store)
+    return fv.read_current_rows(files)
+
+
+def quarantine(files: DataFrame, store: str | None = None) -> None:
+    """Publish an entry ``quarantine/<file_id>.json`` in the bucket of each unreadable version of ``files``."""
+    publish(quarantine_files(fv.unreadable_files(files)), store or new_work_path(files.sparkSession, "review-store"))
+
+
+def salvage_review_files(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Reviews from broken raw review files: the complete elements before the first fault.
+
+    Covers every version whose body is no valid JSON, and puts all unreadable versions on the quarantine list.
+    """
+    files = _files(spark, tables_dir)
+    quarantine(files, store)
+    return salvaged_elements(files)
 
 
 def review_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,3 +109,10 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return found is not None and len(found) > 0
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, so that Spark and other clients take it for the same place."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toUri().toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
