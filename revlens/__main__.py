@@ -5,6 +5,10 @@
     python -m revlens run summarize_harvests --tables /data/lake --model mypkg.llm:factory \\
         --store s3://lake-root --ledger s3://lake-root/replies --as-of 2025-01-02T03:04:05
 
+    python -m revlens follow --tables /data/lake --events /data/lake/notifications \\
+        --model mypkg.llm:factory --store s3://lake-root --progress s3://lake-root/progress
+
+``follow`` refreshes summaries as notifications arrive and runs until stopped.
 ``--model`` names a ``module:function`` returning a ``str -> str``
 completion function; it is needed by the queries that call a model.
 ``--store`` is the folder of buckets in which queries that make files publish
@@ -58,8 +62,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--ledger", help="folder of model replies to reuse and add to")
     run.add_argument("--as-of", help="run time for summary documents (ISO 8601, UTC if naive)")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
+    follow = sub.add_parser("follow", help="refresh summaries as notifications arrive, until stopped")
+    for name, text in (("tables", "folder holding review_files.parquet"), ("events", "folder where notification files land"),
+                       ("model", "module:function returning a completion function"),
+                       ("store", "folder of buckets for published files"), ("progress", "lasting folder for checkpoint and history")):
+        follow.add_argument(f"--{name}", required=True, help=text)
+    follow.add_argument("--ledger", help="folder of model replies to reuse and add to")
+    follow.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
+    if args.command == "follow":
+        from revlens.session import build_session
+
+        streams.follow_arrivals(build_session(master=args.master), args.tables, args.events, load_model(args.model),
+                                args.store, args.progress, ledger=args.ledger).awaitTermination()
+        return 0
     queries = available()
     if args.command == "list":
         for name, fn in sorted(queries.items()):

@@ -104,11 +104,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, or any path that a glob pattern matches, exists on its file system."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches on its file system."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
+    return [status.getPath().toString() for status in found or []]
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or any path that a glob pattern matches, exists on its file system."""
+    return bool(matching_paths(spark, pattern))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
