@@ -3,8 +3,8 @@
 The distinct vectors of a label are spread over shards of bounded size and each shard gets a
 navigable graph. Every shard is then searched with the vectors of every shard of its label. A
 search whose whole beam consists of links is repeated with a wider one, and so is the whole block
-until an audit, which compares some of its queries with all vectors of the shard, finds enough of
-their links. Candidates are verified in double precision, and linked vectors are joined into
+until an audit finds enough of its links. An audit compares queries with all vectors of the shard and
+takes more of them until it has seen some true links or every query. Candidates are verified in double precision, and linked vectors are joined into
 components.
 """
 
@@ -21,6 +21,7 @@ from revlens.llm.tables import stored
 from revlens.session import ship_package
 
 BLOCK = 512
+AUDITED_LINKS = 16  # an audit that has seen fewer true links takes more queries
 ROUNDING = 1e-5  # the graphs hold single precision; links are decided in double
 
 
@@ -41,8 +42,12 @@ def _search(graph: Graph, own: np.ndarray, queries: np.ndarray, links: np.ndarra
     narrow = queries.astype(np.float32)
     for start in range(0, len(queries), BLOCK):
         block, width = np.arange(start, min(start + BLOCK, len(queries))), beam
-        checked = np.random.default_rng(start).choice(block, min(audit, len(block)), replace=False)
-        truth = queries[checked] @ own.T >= cosine
+        drawn, size = np.random.default_rng(start).permutation(block), min(audit, len(block))
+        truth = queries[drawn[:size]] @ own.T >= cosine
+        while truth.sum() < AUDITED_LINKS and size < len(block):
+            truth = np.concatenate([truth, queries[drawn[size:2 * size]] @ own.T >= cosine])
+            size = len(truth)
+        checked = drawn[:size]
         todo = block
         while True:
             for part in np.array_split(todo, max(1, len(todo) * width // (BLOCK * 128))):
@@ -134,11 +139,16 @@ def near_duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector
                               "vectors": vectors.tobytes(), "graph": graph.dump()}])
 
     label_type = distinct.schema["label"].dataType.simpleString()
-    graphs = stored(placed.groupBy("label", "width", "shard").applyInPandas(
+    # The explicit shuffles spread one label's shards, and then its pairs, over tasks. The joins before
+    # them leave a whole label in one task, which Spark would keep for the groups.
+    graphs = stored(placed.repartition("label", "width", "shard").groupBy("label", "width", "shard").applyInPandas(
         build, f"label {label_type}, width int, shard int, ids array<long>, copies array<long>, vectors binary, graph binary"), "vector-graphs")
-    a = graphs.select("label", "width", *[F.col(c).alias(f"a_{c}") for c in ("shard", "ids", "copies", "vectors", "graph")])
-    b = graphs.select("label", "width", *[F.col(c).alias(f"b_{c}") for c in ("shard", "ids", "copies", "vectors", "graph")])
-    pairs = a.join(b, ["label", "width"]).where("a_shard <= b_shard")
+    names = graphs.select("label", "width", F.col("shard").alias("a_shard"))
+    pairs = names.join(names.withColumnRenamed("a_shard", "b_shard"), ["label", "width"]).where("a_shard <= b_shard")
+    for side in ("a", "b"):
+        columns = [F.col(c).alias(f"{side}_{c}") for c in ("shard", "ids", "copies", "vectors", "graph")]
+        pairs = pairs.join(graphs.select("label", "width", *columns), ["label", "width", f"{side}_shard"])
+    pairs = pairs.repartition("label", "width", "a_shard", "b_shard")
     found = stored(pairs.groupBy("label", "width", "a_shard", "b_shard").applyInPandas(
         _pair_links(cosine, beam, recall, audit), "id long, links long, root long"), "vector-links")
 

@@ -98,3 +98,34 @@ def test_empty_tables(spark, documents):
     assert simhash.near_duplicates(documents([])).count() == 0
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_dedup.near_duplicate_vectors(table).count() == 0
+
+
+def test_one_labels_shard_pairs_run_in_many_tasks(spark, monkeypatch):
+    """Without broadcasts and adaptive planning, a label's pairs must not end up in one task."""
+    from pyspark import TaskContext
+
+    for name, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.enabled", "false")):
+        spark.conf.set(name, value)
+    real = embedding_dedup._pair_links
+
+    def noting(*settings):
+        link = real(*settings)
+
+        def run(pair):
+            found = link(pair)
+            found["root"] = TaskContext.get().partitionId()
+            return found
+        return run
+
+    seen = []
+    monkeypatch.setattr(embedding_dedup, "_pair_links", noting)
+    monkeypatch.setattr(embedding_dedup, "components", lambda edges: seen.extend(r.b for r in edges.select("b").distinct().collect())
+                        or spark.createDataFrame([], "node long, component long"))
+    try:
+        draw = np.random.default_rng(1)
+        rows = [(i, draw.normal(size=8).tolist(), 1) for i in range(400)]
+        embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), shard_rows=50)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(seen) >= 4
