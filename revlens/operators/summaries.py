@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import clean_reply_lines
+from revlens.functions.text import clean_reply_lines, is_token, normalize_text
 from revlens.session import materialize, new_work_path, qualified, ship_package
 from revlens.sources.replies import ReplyLedger
 
@@ -208,3 +208,27 @@ def summary_coverage(lists: DataFrame, replies: DataFrame) -> DataFrame:
     return (lists.join(pivoted, "product_name", "left")
             .select("product_name", status("positive_keywords", "pros_failed").alias("pros_status"),
                     status("negative_keywords", "cons_failed").alias("cons_status")))
+
+
+def summary_grounding(standing: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per summary line, how many of its words buyers used in the reviews that the line sums up.
+
+    ``standing`` holds the standing replies with their ``lines``; Pros are held against positive
+    reviews, Cons against negative ones. Words are the keyword tokens, also split at tabs and line
+    breaks. The share is null for a line without words.
+    """
+    def words(text: str) -> Column:
+        return F.array_distinct(F.filter(F.split(normalize_text(text), "[ \\t\\n\\x0B\\f\\r]+"), lambda w: is_token(w)))
+
+    sentiment = F.when(F.col("section") == PROS, "positive").when(F.col("section") == CONS, "negative")
+    lines = (standing.where(~F.col("failed")).withColumn("sentiment", sentiment).where("sentiment is not null")
+             .select("product_name", "section", "sentiment", F.posexplode("lines").alias("line_no", "line"))
+             .withColumn("words", words("line")))
+    said = labelled.select("product_name", "sentiment", F.explode(words("review_text")).alias("word")).distinct()
+    key = ["product_name", "section", "line_no"]
+    found = (lines.select(*key, "sentiment", F.explode("words").alias("word")).join(said, ["product_name", "sentiment", "word"])
+             .groupBy(*key).agg(F.count("*").alias("n")))
+    n_words, n_found = F.size("words").cast("long"), F.coalesce("n", F.lit(0).cast("long"))
+    return (lines.join(found, key, "left")
+            .select(*key, "line", n_words.alias("n_words"), n_found.alias("n_found"),
+                    F.when(n_words > 0, n_found / n_words).alias("found_share")))

@@ -211,3 +211,9 @@ def summary_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (standing.join(newest("reviews", "loaded_at", "newest_review_at"), "product_name", "left")
             .join(newest("review_files", "written_at", "newest_file_at"), "product_name", "left")
             .where("newest_review_at > requested_at or newest_file_at > requested_at"))
+
+
+def summary_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line of the standing summaries, how many of its words occur in the reviews that it sums up."""
+    reviews = label_sentiment(with_product(read_table(spark, tables_dir, "reviews")))
+    return sm.summary_grounding(sm.summary_fallback(_replies(spark, tables_dir)), reviews)

@@ -37,6 +37,7 @@ CHECKED = {
     "model_reply_failures": summaries.model_reply_failures,
     "summary_coverage": summaries.summary_coverage,
     "summary_staleness": summaries.summary_staleness,
+    "summary_grounding": summaries.summary_grounding,
     "review_history": files.review_history,
     "product_from_path": files.product_from_path,
     "latest_review_files": files.latest_review_files,
