@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -222,3 +223,23 @@ def test_a_wrapper_named_as_something_else_keeps_its_story(opening, closing):
 def test_page_columns_pass_through(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é x</p>", "old"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(1, "u", "é x", 3), (None, None, "", 0)]
+
+
+def test_comments_notices_and_formulas():
+    comment = "<article class='comment'><p>Nice one, thanks a lot for this.</p></article>"
+    notice = f"<div class='cookie notice'><p>{'We use cookies, and more of them. ' * 20}</p><p>Accept, or leave.</p></div>"
+    formula = "<p>Since <math><mi>x</mi><mo>=</mo><mn>2</mn></math>, we are done.</p>"
+    assert html_text.main_text(f"<article>{STORY}</article>{comment}") == STORY_TEXT
+    assert html_text.main_text(f"{notice}<article><p>Short news, that is all.</p></article>") == "Short news, that is all."
+    assert html_text.main_text(f"<article>{STORY}{formula}</article>") == f"{STORY_TEXT}\nSince x=2, we are done."
+
+
+def test_deep_and_broken_pages_take_no_long():
+    started = time.process_time()
+    assert html_text.main_text("<div>" * 20_000 + "A story, told well." + "</div>" * 20_000) == "A story, told well."
+    assert html_text.main_text("A story, told well. " + "<a" * 100_000) == "A story, told well."
+    assert time.process_time() - started < 5
+
+
+def test_a_table_without_pages(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
