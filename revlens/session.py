@@ -104,6 +104,15 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def spread(df, partitions: int | None = None):
+    """Deal rows out evenly to ``partitions`` tasks (default: the shuffle partition count).
+
+    For rows that an iterative fit reads many times: their tasks would otherwise be as few or as
+    uneven as the input's files.
+    """
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches on its file system."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
