@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The project's stop list: 12 English and 21 Indonesian words. The
+# The stop list: 12 English and 21 Indonesian words. The
 # negators tidak, gak, ga and belum are on it, so "tidak bagus" counts "bagus".
 STOP_WORDS = (
     "a", "an", "and", "the", "is", "it", "in", "on", "for", "with", "to", "of",

@@ -47,7 +47,7 @@ def sentiment_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keywords_by_max_count(spark: SparkSession, tables_dir: str, max_count: int = 10) -> DataFrame:
-    """The project's rare-word keyword rule: words counted at most ``max_count`` times."""
+    """The rare-word keyword rule: words counted at most ``max_count`` times."""
     return kw.keywords_by_max_count(counts(spark, tables_dir), max_count).select(
         "product_name", "sentiment", "word", "word_count")
 
