@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import keywords as kw
-from revlens.operators import phrases, profiles
+from revlens.operators import aspects, phrases, profiles
 from revlens.operators import duplicates as dup
 from revlens.operators.sentiment import labelled_reviews, tokenize, word_counts
 from revlens.session import materialize
@@ -170,3 +170,8 @@ def keyword_trend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
 def keyword_quotes(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Up to n reviews behind each top keyword, as the buyers wrote them."""
     return kw.keyword_quotes(labelled(spark, tables_dir), materialize(top_keywords(spark, tables_dir)), n)
+
+
+def aspect_opinions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reviews praise and criticise per product and aspect, with the words they use most."""
+    return aspects.aspect_opinions(labelled(spark, tables_dir))
