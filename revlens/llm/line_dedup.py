@@ -64,7 +64,8 @@ def _double(ranks: DataFrame, width: int) -> DataFrame:
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """``(id, key, cuts)``: ranges ``{first, last}`` of line numbers that repeat an earlier run."""
     lines = _lines(documents, id_col, text_col)
-    shared = lines.groupBy("line").count().where("count > 1").select("line")
+    # Stored, so that Spark can split the join at a line that much of the corpus shares.
+    shared = stored(lines.groupBy("line").count().where("count > 1").select("line"), "shared-lines")
     document = F.col("at") - F.col("nth")
     nth_shared = F.row_number().over(Window.partitionBy("doc").orderBy("at"))
     repeating = stored(lines.join(shared, "line").withColumn("doc", document)
@@ -80,7 +81,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         named = (runs.where(F.col("length").between(width, 2 * width - 1)).join(head, "at")
                  .withColumn("tail_at", F.col("at") + F.col("length") - width).join(tail, "tail_at"))
         interval = ["length", "head", "tail"]
-        first = named.groupBy(*interval).agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        first = stored(named.groupBy(*interval).agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-copies")
         copies.append(stored(named.join(first, interval).where("at > first").select("at", "length"), "copies"))
         width *= 2
         if width <= longest:
@@ -103,7 +104,8 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     The copy in the smallest id (in one document, the topmost) stays. A run needs ``min_words``
     words, counted by spaces, an empty line counting as one. A text that only repeats becomes
     empty. Null texts stay null. Rows with equal id and text are one document and are cut alike;
-    rows with a null id are never cut. Other columns pass through.
+    rows with a null id are never cut. Other columns pass through; an earlier ``removed_lines`` is
+    replaced.
     """
     cuts = repeated_lines(documents, id_col, text_col, min_words)
     cuts = cuts.select(F.col("id").alias("_cut_id"), F.col("key").alias("_cut_key"), F.col("cuts").alias("_cuts"))
@@ -111,5 +113,5 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     left = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.exists("_cuts", lambda c: i.between(c["first"], c["last"])))
     went = F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1)
     kept = [F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")).alias(c) if c == text_col else F.col(c)
-            for c in documents.columns]
+            for c in documents.columns if c != "removed_lines"]
     return joined.select(*kept, F.coalesce(went, F.lit(0)).alias("removed_lines"))

@@ -1,10 +1,11 @@
 """Personal data in texts: validated patterns, and identifiers found by the words around them.
 
 Four patterns with their checks (email, ip, card, phone) give the seeds. The words before seeds
-are lexical context patterns. Numbers long enough to identify somebody that fail every check are
-candidates. Contexts and candidates form a graph: a context is as reliable as the share of its
-instances that are believed, and a candidate is believed as far as its contexts are reliable. After
-a few rounds, candidates in reliable contexts are reported as well.
+are lexical context patterns. Whatever else looks at all like an identifier is a candidate, such as
+a local number in brackets or an address with its @ spelled out. Contexts and candidates form a
+graph: a context is as reliable for a kind as the share of its instances believed to be of that
+kind, and a candidate is believed as far as its contexts are reliable. After a few rounds,
+candidates in reliable contexts are reported as well, as the kind that their contexts introduce.
 """
 
 from __future__ import annotations
@@ -36,33 +37,51 @@ RULES = [
 ]
 
 
-def _discover(spans: DataFrame, rounds: int, min_support: int, min_trust: float) -> DataFrame:
-    """Candidate spans in reliable contexts, as ``(key, kind, start, end)``."""
-    digits = F.length(_digits(F.col("value")))
-    seeds = spans.where("accepted")
-    loose = (spans.where(~F.col("accepted") & (F.col("kind") == "card") & digits.between(9, 19))
-             .withColumn("kind", F.when(digits >= 14, "card").otherwise("phone")))
-    taken = seeds.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("taken"))
-    free = ~F.exists(F.coalesce("taken", F.array().cast("array<struct<start:bigint,end:bigint>>")),
-                     lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
-    loose = loose.join(taken, "key", "left").where(free).drop("taken")
+# Anything that might identify somebody: an address around an @ or (at), groups of hex digits
+# between colons, or a number of five digits or more, however it is written.
+_CANDIDATE = Rule("candidate", "|".join([
+    r"(?<![\p{L}\p{N}._%+'-])[\p{L}\p{N}._%+'-]++\x20?(?:@|[(\[]at[)\]])\x20?[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)*+",
+    r"(?<![\p{L}\p{N}:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}",
+    r"[+(]{0,2}[0-9](?:[\x20()./-]{0,3}[0-9])++",
+]), lambda v, _: F.lit(False))
+_SPELLED = r"[0-9@]|[(\[]at[)\]]"
+
+
+def _free_candidates(spans: DataFrame) -> DataFrame:
+    """Candidates that touch no seed, with an ``instance`` that names their value."""
+    taken = stored(spans.where("accepted").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("taken")), "taken-places")
+    touched = F.exists("taken", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
+    number = ~F.col("value").rlike(r"[@:]|[(\[]at[)\]]")
+    return (spans.where((F.col("kind") == _CANDIDATE.kind) & (~number | (F.length(_digits(F.col("value"))) >= 5)))
+            .join(taken, "key", "left").where(~F.coalesce(touched, F.lit(False)))
+            .select("key", "start", "end", "before", F.sha2("value", 256).alias("instance")))
+
 
+def _contexts(found: DataFrame, *columns: str) -> DataFrame:
+    """Each value once with every context it stands in: the last word before it, and the last two."""
     before = F.lower(F.rtrim(F.col("before")))
     contexts = F.array(F.regexp_extract(before, r"(\S+)$", 1), F.regexp_extract(before, r"(\S+\s+\S+)$", 1))
-    graph = stored(seeds.unionByName(loose)
-                   .select(F.sha2("value", 256).alias("instance"), "accepted", F.explode(contexts).alias("context"))
-                   .where("context != ''").groupBy("instance", "context").agg(F.max("accepted").alias("seed")), "contexts")
-    trust = graph.select("instance", F.col("seed").cast("double").alias("trust")).groupBy("instance").agg(F.max("trust").alias("trust"))
+    return found.select("instance", *columns, F.explode(contexts).alias("context")).where("context != ''").distinct()
+
+
+def _discover(spans: DataFrame, rounds: int, min_support: int, min_trust: float) -> DataFrame:
+    """Candidate spans in reliable contexts, as ``(key, kind, start, end)``."""
+    loose = stored(_free_candidates(spans), "candidates")
+    unsure = stored(_contexts(loose), "candidate-contexts")
+    seeds = _contexts(spans.where("accepted").withColumn("instance", F.sha2("value", 256)), "kind")
+    sure = seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds"))
+    # A context's size counts the instances of every kind, so that one which introduces anything is never reliable.
+    size = sure.select("context", F.col("seeds").alias("n")).union(unsure.groupBy("context").count()).groupBy("context").agg(F.sum("n").alias("n"))
+    frames = stored(sure.where(F.col("seeds") >= min_support).join(size, "context"), "contexts")
+    believed = frames.select("context", "kind", F.lit(0.0).alias("more"))
     for _ in range(rounds):
-        reliable = (graph.join(trust, "instance").groupBy("context")
-                    .agg(F.sum("trust").alias("believed"), F.count("*").alias("n"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-                    .where(F.col("seeds") >= min_support)
-                    .select("context", (F.col("believed") / (F.col("n") + 1)).alias("reliability")))
-        trust = stored(graph.join(reliable, "context", "left").groupBy("instance")
-                       .agg(F.greatest(F.max(F.col("seed").cast("double")), F.coalesce(F.avg("reliability"), F.lit(0.0))).alias("trust")), "trust")
-    known = trust.where(F.col("trust") >= min_trust)
-    return (loose.withColumn("instance", F.sha2("value", 256)).join(known, "instance", "left_semi")
-            .select("key", "kind", "start", "end"))
+        reliable = stored(frames.join(believed, ["context", "kind"], "left").select(
+            "context", "kind", ((F.col("seeds") + F.coalesce("more", F.lit(0.0))) / (F.col("n") + 1)).alias("reliability")), "reliable")
+        trust = stored(unsure.join(reliable, "context").groupBy("instance", "kind").agg(F.avg("reliability").alias("trust")), "trust")
+        believed = unsure.join(trust, "instance").groupBy("context", "kind").agg(F.sum("trust").alias("more"))
+    known = stored(trust.where(F.col("trust") >= min_trust).groupBy("instance")
+                   .agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind")), "known")
+    return loose.join(known, "instance").select("key", "kind", "start", "end")
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3,
@@ -76,11 +95,13 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = documents.select(F.col(id_col), content_key(text).alias("key"), text.alias("text"))
-    # Every pattern needs a digit or an @, so other texts cannot hold a match.
-    spans = stored(match_spans(keyed.where(F.col("text").rlike("[0-9@]")).select("key", "text"), RULES, 80), "personal-spans")
+    # Every pattern needs a digit, an @ or an (at), so other texts cannot hold a match.
+    spans = stored(match_spans(keyed.where(F.col("text").rlike(_SPELLED)).select("key", "text"), [*RULES, _CANDIDATE], 80), "personal-spans")
     base = spans.where("accepted").select("key", "kind", "start", "end", F.lit(True).alias("base"))
     more = _discover(spans, rounds, min_support, min_trust).withColumn("base", F.lit(False))
-    found = base.unionByName(more).groupBy("key").agg(span_list(KINDS, F.col("base")).alias("base"), span_list(KINDS).alias("spans"))
+    # Stored, so that Spark can split the join at a text that many documents share.
+    found = stored(base.unionByName(more).groupBy("key").agg(
+        span_list(KINDS, F.col("base")).alias("base"), span_list(KINDS).alias("spans")), "found-spans")
     none = F.array().cast(found.schema["spans"].dataType)
     return (keyed.select(id_col, "key").join(found, "key", "left")
             .select(id_col, F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans")))

@@ -63,8 +63,8 @@ def scan(documents: DataFrame, ledger: Ledger, rules: list[Rule] = RULES, path_c
                     .join(done, "blob", "left")
                     .withColumn("due", F.when(F.col("done").isNull(), wanted).otherwise(F.array_except(wanted, "done")))
                     .where("size(due) > 0").drop("done"), "unseen-blobs")
-    texts = paths.withColumn("pick", pick).join(unseen.select("blob", "pick"), ["blob", "pick"])
-    found = (match_spans(texts.select(F.col("blob").alias("key"), "text"), rules).where("accepted")
+    texts = paths.withColumn("pick", pick).join(unseen, ["blob", "pick"])
+    found = (match_spans(texts.select(F.col("blob").alias("key"), "text", "due"), rules, due=F.col("due")["kind"]).where("accepted")
              .groupBy(F.col("key").alias("blob"), "kind").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     ledger.add(unseen.select("blob", F.inline("due")).join(found, ["blob", "kind"], "left")
                .select("blob", "kind", "version", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")))

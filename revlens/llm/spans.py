@@ -31,12 +31,13 @@ def content_key(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def match_spans(texts: DataFrame, rules: list[Rule], context_chars: int = 0) -> DataFrame:
+def match_spans(texts: DataFrame, rules: list[Rule], context_chars: int = 0, due: Column | None = None) -> DataFrame:
     """``(key, kind, start, end, value, accepted[, before])`` for every match in ``(key, text)``.
 
     Places count code points, ``end`` is exclusive. Rows with an equal key must have equal texts
     and count once. ``before`` holds up to ``context_chars`` characters that precede the match,
-    back to the previous match of the kind.
+    back to the previous match of the kind. ``due`` names the kinds to look for in each text, by
+    default all; other patterns are not tried on it.
     """
     text = F.col("text")
 
@@ -46,9 +47,10 @@ def match_spans(texts: DataFrame, rules: list[Rule], context_chars: int = 0) ->
         pairs = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                              F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"),
                              F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
-        return F.transform(F.filter(pairs, lambda m: m["value"].isNotNull()), lambda m: F.struct(
+        found = F.transform(F.filter(pairs, lambda m: m["value"].isNotNull()), lambda m: F.struct(
             F.lit(rule.kind).alias("kind"), F.length(m["gap"]).alias("gap"), m["value"].alias("value"),
             m["part"].alias("part"), before(m["gap"]).alias("before")))
+        return found if due is None else F.when(F.array_contains(due, rule.kind), found)
 
     # One array a kind keeps the order of matches; equal texts are reduced to one before the sums.
     found = (texts.select("key", F.explode(F.array(*[matches(r) for r in rules])).alias("found"))

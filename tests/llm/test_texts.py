@@ -72,6 +72,13 @@ def test_repeated_lines_match_every_run(documents):
     assert line_dedup.remove_repeated_lines(documents([])).count() == 0
 
 
+def test_an_earlier_count_of_removed_lines_is_replaced(documents):
+    text = " ".join(["word"] * 80)
+    once = line_dedup.remove_repeated_lines(documents([text, text + "\nend"]))
+    again = line_dedup.remove_repeated_lines(once).orderBy("doc_id").select("text", "removed_lines").collect()
+    assert [tuple(r) for r in again] == [(text, 0), ("end", 0)]
+
+
 def test_a_repeated_row_keeps_its_text(documents):
     text = " ".join(["word"] * 80)
     out = line_dedup.remove_repeated_lines(documents([text, text, text], ids=[4, 4, 9])).collect()
