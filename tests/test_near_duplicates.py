@@ -33,3 +33,13 @@ def test_recall_and_precision(spark, sf001):
     assert len(true_pairs & got.keys()) >= 0.9 * len(true_pairs)
     for pair, sim in got.items():
         assert pair in exact and abs(exact[pair] - sim) < 1e-9
+
+
+def test_signatures_are_not_stored(spark, sf001, monkeypatch):
+    """A signature has 192 numbers, far more than the words of a review."""
+    from revlens.operators import near_duplicates
+
+    kept, store = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df: kept.append(df.columns) or store(df))
+    reviews.near_duplicate_reviews(spark, sf001)
+    assert kept and not any("sig" in columns for columns in kept)
