@@ -258,15 +258,14 @@ def encode(documents: DataFrame, model: bytes, id_col: str = "doc_id", text_col:
         os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
         codec = _load(shared.value)
         for part in parts:
-            texts = part["text"].tolist()
-            ids, back = [], []
-            for batch in _batches(texts):
-                found, decoded = codec.encode(batch)
-                ids += found
-                back += decoded
-            parity = [codec.agrees(t, i) for t, i in zip(texts, ids)]
-            yield pd.DataFrame({"id": part["id"], "ids": ids, "n_tokens": [len(i) for i in ids],
-                                "round_trip": [a == b for a, b in zip(back, texts)], "parity": parity})
+            start = 0
+            for texts in _batches(part["text"].tolist()):
+                # Rows leave with their run of texts, so that a worker holds the ids of one run only.
+                ids, back = codec.encode(texts)
+                yield pd.DataFrame({"id": part["id"].iloc[start:start + len(texts)], "ids": ids, "n_tokens": [len(i) for i in ids],
+                                    "round_trip": [a == b for a, b in zip(back, texts)],
+                                    "parity": [codec.agrees(t, i) for t, i in zip(texts, ids)]})
+                start += len(texts)
 
     rows = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
