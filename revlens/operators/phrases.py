@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import NEGATORS, STOP_WORDS, token_array, word_pieces
+from revlens.session import spread
 
 
 def adjacent_pairs(arr: Column) -> Column:
@@ -39,8 +40,13 @@ def negated_words(labelled: DataFrame, negators=NEGATORS, stop_words=STOP_WORDS)
 
 
 def bigram_counts(labelled: DataFrame) -> DataFrame:
-    """Counts of adjacent surviving tokens per product and sentiment."""
-    return (labelled.select("product_name", "sentiment", token_array("review_text").alias("toks"))
+    """Counts of adjacent surviving tokens per product and sentiment.
+
+    Most pairs are rare, so a task's first count holds nearly one entry per pair it reads. Reviews are
+    dealt out to more tasks than the files have splits, which keeps that table small.
+    """
+    return (spread(labelled.select("product_name", "sentiment", "review_text"))
+            .select("product_name", "sentiment", token_array("review_text").alias("toks"))
             .select("product_name", "sentiment", F.explode(adjacent_pairs(F.col("toks"))).alias("pair"))
             .groupBy("product_name", "sentiment",
                      F.col("pair.first").alias("first_word"), F.col("pair.second").alias("second_word"))
