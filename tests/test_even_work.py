@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import sys
 
+from pyspark.util import PythonEvalType
+
 from revlens.functions.text import normalize_text
-from revlens.operators import phrases
+from revlens.operators import phrases, summaries
+from revlens.sources import publish
 
 
 def _reviews(spark, n=60):
@@ -24,3 +27,8 @@ def test_normalisation_keeps_ascii_letters_and_white_space_only(spark):
     kept = "".join(c for c in every if c in " \t\n\x0b\f\r" or (c.isascii() and c.isalpha())).lower()
     got = spark.createDataFrame([(every,)], "text string").select(normalize_text("text").alias("t")).first()
     assert got.t == kept
+
+
+def test_files_and_prompts_reach_workers_row_by_row(spark):
+    for step in (publish._stage("file:///store", "run"), summaries._call_model(lambda: str, "file:///ledger")):
+        assert step.evalType == PythonEvalType.SQL_BATCHED_UDF
