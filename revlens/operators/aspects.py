@@ -37,14 +37,15 @@ def _clauses(labelled: DataFrame) -> DataFrame:
     good = F.when(F.col("sentiment") == POSITIVE, True).when(F.col("sentiment") == NEGATIVE, False)
     reviews = labelled.where(F.col("review_text").isNotNull()).select(
         F.xxhash64("object_key", "review_seq", "rating_int", "review_text").alias("review"), "product_name",
-        good.alias("good"), F.split(F.lower("review_text"), _CLAUSE_END).alias("clauses")).dropDuplicates(["review"])
+        good.alias("good"), "review_text").repartition("review").dropDuplicates(["review"])
     said = F.filter(F.split("text", r"(?U)\s+"), lambda w: w != "")
     before = lambda i: F.get("said", i - 1)
     words = F.transform("said", lambda w, i: F.struct(w.alias("word"), F.coalesce(before(i).isin(*TURNING_WORDS), F.lit(False)).alias("turned")))
     silent = [*STOP_WORDS, *TURNING_WORDS]
-    return (reviews.select("review", "product_name", "good", F.posexplode("clauses").alias("clause", "text"))
+    return (reviews.select("review", "product_name", "good", F.posexplode(F.split(F.lower("review_text"), _CLAUSE_END)).alias("clause", "text"))
             .select("review", "product_name", "good", "clause", said.alias("said"))
-            .select("review", "product_name", "good", "clause", F.filter(words, lambda w: ~w["word"].isin(silent)).alias("words"))
+            # Exploding the one array keeps the filter below from building the words a second time.
+            .select("review", "product_name", "good", "clause", F.explode(F.array(F.filter(words, lambda w: ~w["word"].isin(silent)))).alias("words"))
             .where(F.size("words") > 0))
 
 
@@ -107,9 +108,9 @@ def learn_lexicon(clauses: DataFrame, seeds: dict = ASPECT_SEEDS, reach: int = 3
             .union(things.select("word", F.lit(None).cast("boolean"), "aspect")))
 
 
-def _subject(opinion: Column, items: Column, reach: int) -> Column:
+def _subject(opinion: Column, things: Column, reach: int) -> Column:
     """The aspect named nearest to an opinion; of two as near, the opinion's own, then the earlier."""
-    named = F.filter(items, lambda t: t["praises"].isNull() & (F.abs(t["pos"] - opinion["pos"]) <= reach))
+    named = F.filter(things, lambda t: F.abs(t["pos"] - opinion["pos"]) <= reach)
     ranked = F.transform(named, lambda t: F.struct(F.abs(t["pos"] - opinion["pos"]).alias("far"),
                                                    (~t["aspect"].eqNullSafe(opinion["aspect"])).alias("foreign"), t["pos"], t["aspect"].alias("aspect")))
     return F.coalesce(F.array_min(ranked)["aspect"], opinion["aspect"])
@@ -120,15 +121,16 @@ def find_opinions(clauses: DataFrame, lexicon: DataFrame, reach: int = 3) -> Dat
 
     An opinion speaks of the aspect named within ``reach`` words in its clause, else of its own
     aspect; with neither it is left out. A negation right before an opinion turns its side.
+    The lexicon goes to every task, and only its words are dealt out, once, by review.
     """
     spoken = (clauses.select("review", "product_name", "clause", F.posexplode("words").alias("pos", "w"))
-              .select("review", "product_name", "clause", "pos", "w.*").join(lexicon, "word"))
+              .select("review", "product_name", "clause", "pos", "w.*").join(F.broadcast(lexicon), "word").repartition("review"))
     item = F.struct("pos", "word", "turned", "praises", "aspect")
-    opinions = F.filter("items", lambda o: o["praises"].isNotNull())
-    found = F.transform(opinions, lambda o: F.struct(
-        _subject(o, F.col("items"), reach).alias("aspect"),
+    opinion, thing = F.when(F.col("praises").isNotNull(), item), F.when(F.col("praises").isNull(), item)
+    found = F.transform("opinions", lambda o: F.struct(
+        _subject(o, F.col("things"), reach).alias("aspect"),
         F.when(o["praises"] != o["turned"], PRAISE).otherwise(CRITICISM).alias("side"), o["word"].alias("opinion")))
-    return (spoken.groupBy("review", "product_name", "clause").agg(F.collect_list(item).alias("items"))
+    return (spoken.groupBy("review", "product_name", "clause").agg(F.collect_list(opinion).alias("opinions"), F.collect_list(thing).alias("things"))
             .select("review", "product_name", F.explode(found).alias("f")).select("review", "product_name", "f.*")
             .where("aspect is not null").distinct())
 

@@ -63,3 +63,10 @@ def test_report_counts_each_review_once(spark):
     slow = [r for r in report if (r["aspect"], r["side"]) == ("delivery", "criticism")]
     assert sum(r["n_reviews"] for r in slow) == 5
     assert aspects.aspect_opinions(once.limit(0)).count() == 0
+
+
+def test_words_are_dealt_out_once_to_find_opinions(spark):
+    clauses = aspects._clauses(rows(spark, [(s, t) for s, t, _ in LABELLED])).localCheckpoint()
+    lexicon = spark.createDataFrame([("cepat", True, "delivery")], "word string, praises boolean, aspect string")
+    plan = aspects.find_opinions(clauses, lexicon)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
