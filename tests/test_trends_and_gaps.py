@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from revlens.functions.text import STOP_WORDS
+from revlens.operators import keywords
 from revlens.plans import harvest, reviews
 
 
@@ -52,6 +53,16 @@ def test_keyword_quotes(spark, tables):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_quotes_of_a_hot_product_stream_past_the_keywords(spark):
+    made_up = [("lamp", "positive", i, "bagus" if i < 50 else f"bagus {'x' * (i % 40)}") for i in range(400)]
+    reviews_of_one = spark.createDataFrame(made_up, "product_name string, sentiment string, review_seq long, review_text string")
+    top = spark.createDataFrame([("lamp", "positive", 1, "bagus")], "product_name string, sentiment string, rank int, word string")
+    quotes = keywords.keyword_quotes(reviews_of_one, top)
+    assert [(r["quote_no"], r["review_seq"], r["review_text"]) for r in quotes.orderBy("quote_no").collect()] == [
+        (1, 0, "bagus"), (2, 50, "bagus " + "x" * 10), (3, 51, "bagus " + "x" * 11)]
+    assert quotes._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") >= 2
+
+
 def test_harvest_landing_gaps(spark, sf0001):
     started = {r["run_id"]: r["started_at"] for r in spark.read.parquet(f"{sf0001}/harvest_runs.parquet").collect()}
     runs = defaultdict(lambda: defaultdict(set))
